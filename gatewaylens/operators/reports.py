@@ -102,18 +102,19 @@ def top_users_by_calls(r: DataFrame, k: int = TOP_K) -> DataFrame:
 def latency_histogram(r: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Requests per duration bin and cache_hit, on ``bins`` bins shared by both
     groups.  Durations are binned in whole microseconds between the overall
-    minimum and maximum; empty bins are absent."""
+    minimum and maximum (one scalar subquery); empty bins are absent."""
     timed = (r.where(F.col("duration_s").isNotNull())
              .select("cache_hit", F.round(F.col("duration_s") * F.lit(1_000_000.0)).cast("bigint").alias("x")))
     bounds = timed.select(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi"))).scalar()
-    lo, hi = bounds.getField("lo"), bounds.getField("hi")
-    span = hi - lo
-    bin_index = F.least(F.lit(bins - 1), F.floor((F.col("x") - lo) * F.lit(bins) / F.greatest(span, F.lit(1))))
-    counted = (timed.groupBy("cache_hit", bin_index.cast("int").alias("bin"))
+    framed = timed.withColumn("b", bounds).select(
+        "cache_hit", "x", F.col("b.lo").alias("lo"), (F.col("b.hi") - F.col("b.lo")).alias("span"))
+    bin_index = F.least(F.lit(bins - 1),
+                        F.floor((F.col("x") - F.col("lo")) * F.lit(bins) / F.greatest(F.col("span"), F.lit(1))))
+    counted = (framed.groupBy("cache_hit", bin_index.cast("int").alias("bin"), "lo", "span")
                .agg(F.count(F.lit(1)).alias("requests")))
 
     def edge(b):
-        return (lo + b * span / F.lit(float(bins))) / F.lit(1_000_000.0)
+        return (F.col("lo") + b * F.col("span") / F.lit(float(bins))) / F.lit(1_000_000.0)
 
     return counted.select("cache_hit", "bin", edge(F.col("bin")).alias("bin_lo"),
                           edge(F.col("bin") + 1).alias("bin_hi"), "requests")

@@ -128,13 +128,16 @@ def integer_histogram(values: DataFrame, col: str, out_count: str = "sessions",
     """
     per_value = values.groupBy(F.col(col).alias("x")).agg(F.count(F.lit(1)).alias("n"))
     bounds = per_value.select(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi"))).scalar()
-    lo, hi = bounds.getField("lo"), bounds.getField("hi")
-    width = F.greatest(F.ceil((hi - lo + 1) / F.lit(float(bins))), F.lit(1)).cast("bigint")
-    binned = per_value.groupBy(((F.col("x") - lo) / width).cast("bigint").alias("b")).agg(F.sum("n").alias(out_count))
+    framed = per_value.withColumn("b", bounds).select(
+        "x", "n", F.col("b.lo").alias("lo"),
+        F.greatest(F.ceil((F.col("b.hi") - F.col("b.lo") + 1) / F.lit(float(bins))), F.lit(1))
+        .cast("bigint").alias("width"))
+    binned = (framed.groupBy(F.floor((F.col("x") - F.col("lo")) / F.col("width")).alias("b"), "lo", "width")
+              .agg(F.sum("n").alias(out_count)))
     return binned.select(
         F.col("b").cast("int").alias("bin"),
-        (lo + F.col("b") * width).cast("bigint").alias("bin_lo"),
-        (lo + F.col("b") * width + width - 1).cast("bigint").alias("bin_hi"),
+        (F.col("lo") + F.col("b") * F.col("width")).cast("bigint").alias("bin_lo"),
+        (F.col("lo") + F.col("b") * F.col("width") + F.col("width") - 1).cast("bigint").alias("bin_hi"),
         F.col(out_count).cast("bigint").alias(out_count),
     )
 
