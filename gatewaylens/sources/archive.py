@@ -7,6 +7,8 @@ name is never used.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +35,23 @@ def partition_by_day(lines: DataFrame) -> DataFrame:
     return lines.select("line_id", folder_day(F.col("file_path")).alias("ingest_date"))
 
 
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Spread the lines over all cores when the scan yields fewer partitions.
+
+    JSON checks and parsing are CPU-bound; a small archive in one or two
+    Parquet row groups would otherwise run as one or two tasks.  A large
+    archive already has more splits than cores and is left as it is, so no
+    shuffle is added at scale.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def with_line_kind(lines: DataFrame) -> DataFrame:
     """Add ``ingest_date`` and ``line_kind`` (blank, rejected or accepted)."""
-    return with_ingest_date(lines).withColumn("line_kind", jl.line_kind(F.col("value")))
+    return with_ingest_date(spread_for_parsing(lines)).withColumn("line_kind", jl.line_kind(F.col("value")))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -49,11 +65,20 @@ def accepted_records(lines: DataFrame) -> DataFrame:
     """Accepted lines with their parsed ``record`` (a VARIANT object).
 
     Columns: line_id, ingest_date, record.  The variant is built once per line
-    in its own projection, so the field extractions that follow share it.
+    in its own projection, and the pass observes its number of accepted lines
+    and bytes as query metrics (``accepted_lines-<id>``).  The metrics node also
+    keeps later filters on cleaned fields (a source or date selection) above
+    the parse: without it the optimizer would substitute the parse into each
+    pushed-down predicate and parse every line several times.
     """
     kinds = with_line_kind(lines)
-    return (kinds.where(F.col("line_kind") == jl.ACCEPTED)
-            .select("line_id", "ingest_date", jl.parse_record(F.col("value")).alias("record")))
+    parsed = (kinds.where(F.col("line_kind") == jl.ACCEPTED)
+              .select("line_id", "ingest_date", jl.parse_record(F.col("value")).alias("record"),
+                      F.length("value").alias("_chars")))
+    observed = parsed.observe(f"accepted_lines-{uuid.uuid4().hex[:12]}",
+                              F.count(F.lit(1)).alias("accepted_lines"),
+                              F.sum("_chars").alias("accepted_chars"))
+    return observed.drop("_chars")
 
 
 def scan_jsonl(lines: DataFrame) -> DataFrame:
