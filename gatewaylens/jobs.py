@@ -31,6 +31,9 @@ from gatewaylens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+# The archive root at the start of every file_path in gateway_log_lines.
+ARCHIVE_PREFIX = "raw/"
+
 # Example ranges for the two range jobs.
 EMPTY_RANGE_DAYS = (dt.date(2026, 4, 5), dt.date(2026, 4, 30))
 SCAN_RANGE_DAYS = (dt.date(2026, 3, 30), dt.date(2026, 4, 10))
@@ -149,7 +152,7 @@ def sink_clean(spark, tables_dir):
 
 def daily_ingest(spark, tables_dir):
     return ig.daily_ingest(_lines(spark, tables_dir), _lake(spark, "daily-ingest"),
-                           rules=_rules(spark, tables_dir))
+                           rules=_rules(spark, tables_dir), path_prefix=ARCHIVE_PREFIX)
 
 
 def strict_daily_ingest(spark, tables_dir):
@@ -157,7 +160,7 @@ def strict_daily_ingest(spark, tables_dir):
     yields no rows (the error is logged)."""
     try:
         return ig.daily_ingest(_lines(spark, tables_dir), _lake(spark, "strict-ingest"),
-                               rules=_rules(spark, tables_dir), strict=True)
+                               rules=_rules(spark, tables_dir), strict=True, path_prefix=ARCHIVE_PREFIX)
     except ig.RejectedLinesError as err:
         log.error("strict ingest failed: %s", err)
         return spark.createDataFrame([], CLEAN_SCHEMA)
