@@ -84,10 +84,18 @@ def truthy(record: Column, name: str) -> Column:
 
 def user_message_count(record: Column) -> Column:
     """Elements of ``proxy_server_request.messages`` whose role is exactly
-    ``user``; 0 when the history is missing or not an array."""
-    messages = F.try_variant_get(record, "$.proxy_server_request.messages", "array<variant>")
-    users = F.filter(messages, lambda m: F.try_variant_get(m, "$.role", "string") == F.lit("user"))
-    return F.coalesce(F.size(users).cast("bigint"), F.lit(0).cast("bigint"))
+    ``user``; 0 when the history is missing or not an array.
+
+    The usual history (objects and nulls) is read as ``array<struct<role>>``,
+    which touches only the roles; if some element is not an object that cast
+    fails as a whole and each element is inspected as a variant instead.
+    """
+    path = "$.proxy_server_request.messages"
+    roles = F.try_variant_get(record, path, "array<struct<role:string>>")
+    by_role = F.size(F.filter(roles, lambda m: m["role"] == F.lit("user")))
+    messages = F.try_variant_get(record, path, "array<variant>")
+    by_element = F.size(F.filter(messages, lambda m: F.try_variant_get(m, "$.role", "string") == F.lit("user")))
+    return F.coalesce(by_role.cast("bigint"), by_element.cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def request_tags(record: Column) -> Column:
