@@ -278,6 +278,18 @@ def record_listing(spark, tables_dir):
     return rp.record_listing(_report_input(spark, tables_dir))
 
 
+def hourly_usage(spark, tables_dir):
+    return rp.hourly_usage(_report_input(spark, tables_dir))
+
+
+def cost_by_user_model(spark, tables_dir):
+    return rp.cost_by_user_model(_report_input(spark, tables_dir))
+
+
+def cache_savings(spark, tables_dir):
+    return rp.cache_savings(_report_input(spark, tables_dir))
+
+
 def dashboard_reports(spark, tables_dir):
     return dashboard.dashboard_summary(_clean(spark, tables_dir))
 
@@ -308,6 +320,10 @@ def session_cost(spark, tables_dir):
     return ss.session_cost(_rollup(spark, tables_dir))
 
 
+def session_duration(spark, tables_dir):
+    return ss.session_duration(_rollup(spark, tables_dir))
+
+
 def session_token_split(spark, tables_dir):
     return ss.session_token_split(_rollup(spark, tables_dir))
 

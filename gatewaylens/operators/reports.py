@@ -129,3 +129,40 @@ def record_listing(r: DataFrame) -> DataFrame:
     last), ties by request_id.  A distributed sort; nothing is collected."""
     return (r.orderBy(F.desc_nulls_last("date"), F.asc("request_id"))
             .select(*LISTING_COLUMNS))
+
+
+def hourly_usage(r: DataFrame) -> DataFrame:
+    """Requests, exact cost and total tokens per UTC hour of ``start_time`` and
+    source, in time order; rows without a start time are left out."""
+    return (r.where(F.col("start_time").isNotNull())
+            .groupBy(F.date_trunc("hour", "start_time").alias("hour"), "source")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 as_double(exact_cost()).alias("cost_usd"),
+                 long_sum("total_tokens").alias("total_tokens"))
+            .orderBy("hour", "source"))
+
+
+def cost_by_user_model(r: DataFrame) -> DataFrame:
+    """Exact spend, requests and total tokens per (user, model) pair, biggest
+    spend first (ties by user, then model): the charge-back table."""
+    return (r.groupBy("user", "model")
+            .agg(as_double(exact_cost()).alias("cost_usd"),
+                 F.count(F.lit(1)).alias("requests"),
+                 long_sum("total_tokens").alias("total_tokens"))
+            .orderBy(F.desc("cost_usd"), F.asc("user"), F.asc("model")))
+
+
+def cache_savings(r: DataFrame) -> DataFrame:
+    """Per short model name: requests, requests served from cache, their share
+    in percent, and the exact cost logged for cached and for uncached
+    requests, most requests first (ties by model)."""
+    hit = F.col("cache_hit")
+    return (r.groupBy("model")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count_if(hit).alias("cache_hits"),
+                 as_double(exact_cost(F.when(hit, F.col("cost_usd")))).alias("cached_cost_usd"),
+                 as_double(exact_cost(F.when(~hit, F.col("cost_usd")))).alias("uncached_cost_usd"))
+            .select("model", "requests", "cache_hits",
+                    (F.col("cache_hits") * F.lit(100.0) / F.col("requests")).alias("hit_pct"),
+                    "cached_cost_usd", "uncached_cost_usd")
+            .orderBy(F.desc("requests"), F.asc("model")))

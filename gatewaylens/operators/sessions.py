@@ -54,6 +54,8 @@ def session_rollup(clean: DataFrame, start: DateLike = None, end: DateLike = Non
         F.sum(F.when(keep, F.col("completion_tokens"))).alias("completion_tokens"),
         F.sum(F.when(keep, F.col("total_tokens"))).alias("total_tokens"),
         F.count_if(keep & F.col("cache_hit")).alias("cache_hits"),
+        F.min(F.when(keep, F.col("start_time"))).alias("first_start"),
+        F.max(F.when(keep, F.col("end_time"))).alias("last_end"),
         first.alias("first"),
     )
     zero = F.lit(0).cast("bigint")
@@ -67,13 +69,15 @@ def session_rollup(clean: DataFrame, start: DateLike = None, end: DateLike = Non
         F.col("first.source").alias("source"),
         "cache_hits",
         F.col("cost").alias("cost_exact"),
+        "first_start",
+        "last_end",
     )
 
 
 def session_rollup_report(clean: DataFrame, start: DateLike = None, end: DateLike = None,
                           sources: Sequence[str] | None = DEFAULT_SOURCES) -> DataFrame:
     """:func:`session_rollup` with its published columns."""
-    return session_rollup(clean, start, end, sources).drop("cache_hits", "cost_exact")
+    return session_rollup(clean, start, end, sources).drop("cache_hits", "cost_exact", "first_start", "last_end")
 
 
 def kpi_summary(rollup: DataFrame) -> DataFrame:
@@ -114,6 +118,13 @@ def session_cost(rollup: DataFrame) -> DataFrame:
     return rollup.select("session_id", "total_cost", "turns", "source")
 
 
+def session_duration(rollup: DataFrame) -> DataFrame:
+    """Per session: its requests, earliest start, latest end and the span in
+    seconds between them (null when either is missing)."""
+    span = (F.unix_micros("last_end") - F.unix_micros("first_start")) / F.lit(1_000_000.0)
+    return rollup.select("session_id", "requests", "first_start", "last_end", span.alias("span_s"))
+
+
 def session_token_split(rollup: DataFrame) -> DataFrame:
     return rollup.select("session_id", "prompt_tokens", "completion_tokens")
 
