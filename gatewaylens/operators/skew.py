@@ -8,8 +8,9 @@ Instead:
 1. rows are counted per key with a partial (map-side) aggregate;
 2. keys holding more than ``1 / HOT_KEY_SHARE`` of all rows are *hot*; there
    can be at most ``HOT_KEY_SHARE`` of them, so their list is broadcast;
-3. a hot key's rows get a salt in ``[0, salt_buckets)``, and its count row is
-   replicated once per salt value; other keys use salt 0;
+3. a hot key's rows get a salt in ``[0, salt_buckets)`` from a hash of the
+   row, and its count row is replicated once per salt value; other keys use
+   salt 0;
 4. rows and counts are joined on ``(key, salt)``, which spreads every hot
    group over ``salt_buckets`` tasks.
 """
@@ -34,7 +35,9 @@ def attach_key_counts(rows: DataFrame, key: str, count_col: str,
     """``rows`` plus ``count_col``: the number of rows sharing each row's key."""
     counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
     hot = F.broadcast(hot_keys(counts, key, count_col))
-    spread = F.pmod(F.xxhash64(F.monotonically_increasing_id(), *rows.columns), F.lit(salt_buckets))
+    # The salt is a hash of the row itself: deterministic, so a recomputed task
+    # after an executor loss sends every row to the same place again.
+    spread = F.pmod(F.xxhash64(*rows.columns), F.lit(salt_buckets))
     salted_rows = (rows.join(hot, key, "left")
                    .withColumn("_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0).cast("bigint")))
                    .drop("_hot"))
