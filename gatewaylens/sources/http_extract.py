@@ -26,11 +26,12 @@ Options:
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -51,46 +52,55 @@ def _days(options: dict) -> list[str]:
     return [(start + dt.timedelta(days=i)).isoformat() for i in range((end - start).days + 1)]
 
 
-def _read_local(path: str) -> bytes | None:
+def _local_files(path: str) -> list[str] | None:
     if os.path.isdir(path):
-        parts = sorted(n for n in os.listdir(path) if not n.startswith((".", "_")))
-        chunks = []
-        for name in parts:
-            with open(os.path.join(path, name), "rb") as fh:
-                chunks.append(fh.read())
-        return b"".join(chunks)
+        return [os.path.join(path, n) for n in sorted(os.listdir(path)) if not n.startswith((".", "_"))]
     if os.path.isfile(path):
-        with open(path, "rb") as fh:
-            return fh.read()
+        return [path]
     return None
 
 
-def fetch_day(url: str, token: str | None, timeout: float) -> str | None:
-    """The day's text, or None when the service has no data for it."""
+def _lines_of(stream: Iterable[bytes]) -> Iterator[str]:
+    """Decode a byte stream line by line; each line loses its final newline
+    only (a carriage return before it is kept)."""
+    for raw in stream:
+        yield (raw[:-1] if raw.endswith(b"\n") else raw).decode("utf-8")
+
+
+def fetch_day_lines(url: str, token: str | None, timeout: float) -> Iterator[str] | None:
+    """The day's lines, streamed without holding the whole day in memory, or
+    None when the service has no data for it.  Lines are separated by
+    newlines; a final newline ends the last line."""
     parsed = urllib.parse.urlparse(url)
     if parsed.scheme in ("file", ""):
-        data = _read_local(urllib.parse.unquote(parsed.path))
-        return None if data is None else data.decode("utf-8")
+        files = _local_files(urllib.parse.unquote(parsed.path))
+        if files is None:
+            return None
+
+        def local() -> Iterator[str]:
+            for name in files:
+                with open(name, "rb") as fh:
+                    yield from _lines_of(fh)
+        return local()
     request = urllib.request.Request(url)
     if token:
         request.add_header("Authorization", f"Bearer {token}")
     try:
-        with urllib.request.urlopen(request, timeout=timeout) as response:
-            return response.read().decode("utf-8")
+        response = urllib.request.urlopen(request, timeout=timeout)
     except urllib.error.HTTPError as err:
         if err.code == 404:
             return None
         raise
 
+    def remote() -> Iterator[str]:
+        with response:
+            yield from _lines_of(response)
+    return remote()
+
 
 def split_lines(text: str) -> list[str]:
-    """Lines separated by newlines; a final newline ends the last line."""
-    if text == "":
-        return []
-    lines = text.split("\n")
-    if lines[-1] == "":
-        lines.pop()
-    return lines
+    """Lines of a whole text, with the same rules as :func:`fetch_day_lines`."""
+    return list(_lines_of(io.BytesIO(text.encode("utf-8"))))
 
 
 class GatewayExtractReader(DataSourceReader):
@@ -105,15 +115,15 @@ class GatewayExtractReader(DataSourceReader):
         day = dt.date.fromisoformat(partition.day)
         token = os.environ.get(opts.get("token_env", "GATEWAY_EXTRACT_TOKEN"))
         url = opts["url"].replace("{date}", partition.day)
-        text = fetch_day(url, token, float(opts.get("timeout", "60")))
-        if text is None:
+        lines = fetch_day_lines(url, token, float(opts.get("timeout", "60")))
+        if lines is None:
             if opts.get("missing", "skip") == "fail":
                 raise FileNotFoundError(f"no extract for {partition.day}")
             return
         run_id = int(opts["run_id"]) if opts.get("run_id") else None
         path = f"raw/{day:%Y/%m/%d}/spend_logs_{partition.day}.jsonl"
         base = (day - dt.date(1970, 1, 1)).days << LINE_ID_DAY_SHIFT
-        for i, line in enumerate(split_lines(text)):
+        for i, line in enumerate(lines):
             yield (base + i, path, run_id, line)
 
 
