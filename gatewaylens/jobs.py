@@ -346,6 +346,10 @@ def stray_records(spark, tables_dir):
     return qa.stray_records(_clean(spark, tables_dir))
 
 
+def late_arrivals(spark, tables_dir):
+    return qa.late_arrivals(_clean(spark, tables_dir))
+
+
 def duplicate_requests(spark, tables_dir):
     return qa.duplicate_requests(_clean(spark, tables_dir))
 

@@ -19,6 +19,17 @@ def stray_records(clean: DataFrame) -> DataFrame:
             .where((F.col("null_date") + F.col("earlier") + F.col("later")) > 0))
 
 
+def late_arrivals(clean: DataFrame, min_days_late: int = 2) -> DataFrame:
+    """Per ingest day and number of days late: rows whose record date lies at
+    least ``min_days_late`` days before the day folder they were loaded into.
+    Sizes how much data a fetch of yesterday only would have missed."""
+    late = F.datediff("ingest_date", "date")
+    return (clean.where(late >= min_days_late)
+            .groupBy("ingest_date", late.alias("days_late"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .orderBy("ingest_date", "days_late"))
+
+
 def duplicate_requests(clean: DataFrame) -> DataFrame:
     """Request ids (except ``""``) on two or more rows, with their number of
     rows, distinct costs and distinct ingest days."""
