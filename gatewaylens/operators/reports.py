@@ -126,8 +126,10 @@ LISTING_COLUMNS = ["date", "user", "model", "cost_usd", "prompt_tokens", "comple
 
 def record_listing(r: DataFrame) -> DataFrame:
     """Every row with the display columns, newest date first (null dates
-    last), ties by request_id.  A distributed sort; nothing is collected."""
-    return (r.orderBy(F.desc_nulls_last("date"), F.asc("request_id"))
+    last), ties by request_id, then by the remaining display columns so the
+    order is fully determined.  A distributed sort; nothing is collected."""
+    rest = [F.asc_nulls_last(c) for c in LISTING_COLUMNS if c != "date"]
+    return (r.orderBy(F.desc_nulls_last("date"), F.asc("request_id"), *rest)
             .select(*LISTING_COLUMNS))
 
 

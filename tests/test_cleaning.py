@@ -46,9 +46,14 @@ def test_line_kinds(lines_and_model):
 def test_ingest_day_summary_adds_up(lines_and_model):
     lines, model = lines_and_model
     rows = ar.ingest_day_summary(lines).collect()
+    expected = {}
+    for _, path, kind, _ in model:
+        counts = expected.setdefault(lm.folder_day(path), {"blank": 0, "rejected": 0, "accepted": 0})
+        counts[kind] += 1
+    assert len(rows) == len(expected)
     for r in rows:
         assert r["blank"] + r["rejected"] + r["accepted"] == r["lines"]
-    assert sum(r["accepted"] for r in rows) == sum(1 for m in model if m[2] == "accepted")
+        assert {k: r[k] for k in ("blank", "rejected", "accepted")} == expected[r["ingest_date"]]
 
 
 def test_clean_requests_rows(lines_and_model):

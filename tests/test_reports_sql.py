@@ -19,7 +19,7 @@ OPERATOR_QUERIES = [
     "hourly_usage", "cost_by_user_model", "cache_savings", "session_duration", "late_arrivals",
 ]
 SOURCE_QUERIES = ["partition_by_day", "sink_clean", "scan_clean_range"]
-ORDERED = {"model_usage", "daily_cost", "requests_by_source", "top_users_by_spend",
+ORDERED = {"record_listing", "model_usage", "daily_cost", "requests_by_source", "top_users_by_spend",
            "top_users_by_calls", "token_split", "hourly_usage", "cost_by_user_model", "cache_savings", "late_arrivals"}
 
 
@@ -38,3 +38,40 @@ def test_record_listing_order(spark, tables_dir):
     non_null = [d for d in dates if d is not None]
     assert non_null == sorted(non_null, reverse=True)
     assert all(d is None for d in dates[len(non_null):])
+
+
+def test_approx_sessions_within_five_percent(spark, tables_dir):
+    exact = jobs.unique_sessions(spark, tables_dir).first()[0]
+    estimate = jobs.approx_unique_sessions(spark, tables_dir).first()[0]
+    assert abs(estimate - exact) <= 0.05 * exact
+
+
+def test_dashboard_summary_matches_reports(spark, tables_dir):
+    rows = jobs.dashboard_reports(spark, tables_dir).collect()
+    kpi = {r.metric: r.value for r in rows if r.report == "kpi_summary"}
+    expected = jobs.kpi_summary(spark, tables_dir).first().asDict()
+    for name, value in expected.items():
+        assert (kpi[name] is None) == (value is None)
+        if value is not None:
+            assert kpi[name] == float(value) or abs(kpi[name] - value) <= 1e-9 * abs(value)
+    models = {r.item: r.value for r in rows if r.report == "model_usage" and r.metric == "requests"}
+    assert models == {r.model: float(r.requests) for r in jobs.model_usage(spark, tables_dir).collect()}
+
+
+def test_sql_over_clean_matches_duckdb(spark, tables_dir):
+    from gatewaylens.plans.adhoc_sql import EXAMPLE_QUERY
+    df = jobs.sql_over_clean(spark, tables_dir)
+    cols, expected = duck(tables_dir, EXAMPLE_QUERY)
+    assert df.columns == cols
+    assert_rows_equal(spark_rows(df), expected)
+
+
+def test_union_days_keeps_both_inputs(spark, tables_dir):
+    from gatewaylens.operators.clean import clean_requests
+    from gatewaylens.sources.tables import read_table
+    union = jobs.union_days(spark, tables_dir)
+    stored = read_table(spark, tables_dir, "usage_requests")
+    fresh = clean_requests(read_table(spark, tables_dir, "gateway_log_lines"))
+    assert union.count() == stored.count() + fresh.count()
+    both = stored.unionAll(fresh.select(*stored.columns))
+    assert union.exceptAll(both).count() == 0 and both.exceptAll(union).count() == 0
