@@ -24,26 +24,34 @@ HOT_KEY_SHARE = 1000
 DEFAULT_SALT_BUCKETS = 64
 
 
-def hot_keys(counts: DataFrame, key: str, count_col: str, share: int = HOT_KEY_SHARE) -> DataFrame:
-    """Keys whose count exceeds ``1/share`` of the total: at most ``share`` rows."""
-    total = counts.select(F.sum(count_col)).scalar()
-    return counts.where(F.col(count_col) * F.lit(share) > total).select(key, F.lit(True).alias("_hot"))
+def hot_keys(counts: DataFrame, key: str, count_col: str, total, share: int = HOT_KEY_SHARE) -> DataFrame:
+    """Keys whose count exceeds ``1/share`` of ``total`` rows: at most
+    ``share`` of them.  Columns: ``_hot_key``, ``_hot``."""
+    return (counts.where(F.col(count_col) * F.lit(share) > total)
+            .select(F.col(key).alias("_hot_key"), F.lit(True).alias("_hot")))
 
 
 def attach_key_counts(rows: DataFrame, key: str, count_col: str,
                       salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
-    """``rows`` plus ``count_col``: the number of rows sharing each row's key."""
+    """``rows`` plus ``count_col``: the number of rows sharing each row's key.
+    Keys are matched null-safely, so rows with a null key are kept and
+    counted together."""
     counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
-    hot = F.broadcast(hot_keys(counts, key, count_col))
+    total = rows.select(F.count(F.lit(1))).scalar()
+    hot = F.broadcast(hot_keys(counts, key, count_col, total))
     # The salt is a hash of the row itself: deterministic, so a recomputed task
     # after an executor loss sends every row to the same place again.
     spread = F.pmod(F.xxhash64(*rows.columns), F.lit(salt_buckets))
-    salted_rows = (rows.join(hot, key, "left")
+    salted_rows = (rows.join(hot, rows[key].eqNullSafe(hot["_hot_key"]), "left")
                    .withColumn("_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0).cast("bigint")))
-                   .drop("_hot"))
-    salted_counts = (counts.join(hot, key, "left")
-                     .withColumn("_salt", F.explode(
-                         F.when(F.col("_hot"), F.sequence(F.lit(0).cast("bigint"), F.lit(salt_buckets - 1).cast("bigint")))
-                         .otherwise(F.array(F.lit(0).cast("bigint")))))
-                     .drop("_hot"))
-    return salted_rows.join(salted_counts, [key, "_salt"], "inner").drop("_salt")
+                   .drop("_hot", "_hot_key"))
+    all_salts = F.sequence(F.lit(0).cast("bigint"), F.lit(salt_buckets - 1).cast("bigint"))
+    salted_counts = (counts.join(hot, counts[key].eqNullSafe(hot["_hot_key"]), "left")
+                     .select(F.col(key).alias("_count_key"), count_col,
+                             F.explode(F.when(F.col("_hot"), all_salts)
+                                       .otherwise(F.array(F.lit(0).cast("bigint")))).alias("_count_salt")))
+    matched = salted_rows.join(
+        salted_counts,
+        salted_rows[key].eqNullSafe(salted_counts["_count_key"]) & (salted_rows["_salt"] == salted_counts["_count_salt"]),
+        "inner")
+    return matched.drop("_salt", "_count_key", "_count_salt")

@@ -132,6 +132,11 @@ def test_hot_key_counts_are_exact_and_spread(spark):
     assert out.count() == 20000
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+    # A made-up null key is kept and counted like any other key.
+    with_null = df.select(F.when(F.col("id") < 5, F.lit(None)).otherwise(F.col("k")).alias("k"), "id")
+    counted = attach_key_counts(with_null, "k", "n", salt_buckets=16)
+    assert counted.count() == 20000
+    assert {r.n for r in counted.where(F.col("k").isNull()).collect()} == {5}
 
 
 def test_reports_stay_in_the_jvm(demo):
