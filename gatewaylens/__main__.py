@@ -1,5 +1,5 @@
-"""Command line: ``spark-submit -m gatewaylens <command> ...`` or
-``python -m gatewaylens <command> ...``.
+"""Command line: ``python -m gatewaylens <command> ...``, or on a cluster
+``spark-submit --py-files gatewaylens.zip gatewaylens/__main__.py <command> ...``.
 
 Commands:
 
