@@ -17,8 +17,14 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import os
 import sys
 
+if __package__ in (None, ""):
+    # Run as a file (spark-submit .../gatewaylens/__main__.py): make the
+    # package importable from the folder that holds it.
+    sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
 from gatewaylens.session import build_session
 
 
