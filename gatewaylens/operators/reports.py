@@ -135,9 +135,13 @@ def record_listing(r: DataFrame) -> DataFrame:
 
 def hourly_usage(r: DataFrame) -> DataFrame:
     """Requests, exact cost and total tokens per UTC hour of ``start_time`` and
-    source, in time order; rows without a start time are left out."""
+    source, in time order; rows without a start time are left out.  The hour
+    is cut from epoch microseconds, so it does not depend on the session's
+    time zone."""
+    hour_micros = F.lit(3_600_000_000)
+    utc_hour = F.timestamp_micros(F.floor(F.unix_micros("start_time") / hour_micros) * hour_micros)
     return (r.where(F.col("start_time").isNotNull())
-            .groupBy(F.date_trunc("hour", "start_time").alias("hour"), "source")
+            .groupBy(utc_hour.alias("hour"), "source")
             .agg(F.count(F.lit(1)).alias("requests"),
                  as_double(exact_cost()).alias("cost_usd"),
                  long_sum("total_tokens").alias("total_tokens"))
