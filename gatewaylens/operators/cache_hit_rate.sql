@@ -2,4 +2,4 @@ WITH r AS (
   SELECT * FROM usage_requests
   WHERE source IN ('Claude-Code', 'curl', 'python-script', 'unknown')
 )
-SELECT AVG(CAST(cache_hit AS INTEGER)) * CAST(100 AS DOUBLE) AS cache_hit_pct FROM r
+SELECT COUNT(*) FILTER (WHERE cache_hit) * CAST(100 AS DOUBLE) / NULLIF(COUNT(*), 0) AS cache_hit_pct FROM r

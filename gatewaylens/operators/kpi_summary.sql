@@ -15,5 +15,5 @@ SELECT
   (SELECT COALESCE(CAST(SUM(CAST(cost_usd AS DECIMAL(38,18))) AS DOUBLE), 0.0) FROM r) AS cost_usd,
   (SELECT CAST(COALESCE(SUM(total_tokens), 0) AS BIGINT) FROM r) AS total_tokens,
   (SELECT AVG(turns) FROM first_rows) AS avg_turns,
-  (SELECT AVG(CAST(cache_hit AS INTEGER)) * CAST(100 AS DOUBLE) FROM r) AS cache_hit_pct,
+  (SELECT COUNT(*) FILTER (WHERE cache_hit) * CAST(100 AS DOUBLE) / NULLIF(COUNT(*), 0) FROM r) AS cache_hit_pct,
   (SELECT COALESCE(COALESCE(CAST(SUM(CAST(cost_usd AS DECIMAL(38,18))) AS DOUBLE), 0.0) / NULLIF(COUNT(DISTINCT session_id), 0), 0.0) FROM r) AS avg_session_cost

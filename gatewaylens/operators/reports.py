@@ -41,7 +41,8 @@ def total_tokens(r: DataFrame) -> DataFrame:
 
 def cache_hit_rate(r: DataFrame) -> DataFrame:
     """Percentage of requests served from cache; null for no rows."""
-    return r.agg((F.avg(F.col("cache_hit").cast("int")) * F.lit(100.0)).alias("cache_hit_pct"))
+    hits = F.count_if(F.col("cache_hit")) * F.lit(100.0)
+    return r.agg(F.try_divide(hits, F.count(F.lit(1))).alias("cache_hit_pct"))
 
 
 def avg_session_cost(r: DataFrame) -> DataFrame:

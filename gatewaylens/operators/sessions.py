@@ -95,7 +95,7 @@ def kpi_summary(rollup: DataFrame) -> DataFrame:
     cost = F.coalesce(F.col("cost").cast("double"), F.lit(0.0))
     return agg.select(
         "requests", "sessions", cost.alias("cost_usd"), "total_tokens", "avg_turns",
-        (F.try_divide(F.col("hits").cast("double"), F.col("requests")) * F.lit(100.0)).alias("cache_hit_pct"),
+        F.try_divide(F.col("hits") * F.lit(100.0), F.col("requests")).alias("cache_hit_pct"),
         F.coalesce(F.try_divide(cost, F.col("sessions")), F.lit(0.0)).alias("avg_session_cost"),
     )
 
