@@ -324,6 +324,10 @@ def session_duration(spark, tables_dir):
     return ss.session_duration(_rollup(spark, tables_dir))
 
 
+def session_gaps(spark, tables_dir):
+    return ss.session_gaps(_report_input(spark, tables_dir))
+
+
 def session_token_split(spark, tables_dir):
     return ss.session_token_split(_rollup(spark, tables_dir))
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gatewaylens.operators.filters import DateLike, day_range
 from gatewaylens.operators.measures import as_double, exact_cost, first_row_order
-from gatewaylens.operators.skew import attach_key_counts
+from gatewaylens.operators.skew import attach_key_counts, previous_in_group
 from gatewaylens.schemas import CLEAN_COLUMN_NAMES, DEFAULT_SOURCES
 
 HISTOGRAM_BINS = 20
@@ -170,3 +170,48 @@ def session_requests(clean: DataFrame, start: DateLike = None, end: DateLike = N
     in_range = clean.where(day_range(start, end)).select(*CLEAN_COLUMN_NAMES)
     counted = attach_key_counts(in_range, "session_id", "session_requests")
     return counted.select(*CLEAN_COLUMN_NAMES, "session_requests")
+
+
+# Idle-time buckets for session gaps, in seconds: (order, label, low, high);
+# a null high bound is open.  Negative gaps are overlapping requests.
+GAP_BUCKETS = (
+    (0, "overlapping", None, 0.0),
+    (1, "under 1 s", 0.0, 1.0),
+    (2, "1-10 s", 1.0, 10.0),
+    (3, "10-60 s", 10.0, 60.0),
+    (4, "1-5 min", 60.0, 300.0),
+    (5, "5-30 min", 300.0, 1800.0),
+    (6, "30 min-2 h", 1800.0, 7200.0),
+    (7, "over 2 h", 7200.0, None),
+)
+
+
+def session_gaps(r: DataFrame) -> DataFrame:
+    """Idle time between consecutive requests of a session, bucketed, to
+    choose a session timeout.
+
+    Within each session (the empty id is left out: it mixes unrelated
+    requests) requests are taken by ``start_time``, then ``request_id`` and
+    ``end_time``; a gap is a request's start minus the previous request's end.
+    Pairs with a missing time are left out.  The ordering runs through
+    :func:`previous_in_group`, so one very long session is spread over many
+    tasks.  Columns: bucket_order, bucket, lo_s, hi_s (null for open bounds),
+    gaps.
+    """
+    timed = (r.where((F.col("session_id") != "") & F.col("start_time").isNotNull())
+             .select("session_id", "start_time", "request_id", "end_time"))
+    ordered = previous_in_group(timed, "session_id", ["start_time", "request_id", "end_time"],
+                                "end_time", "previous_end")
+    gap = (F.unix_micros("start_time") - F.unix_micros("previous_end")) / F.lit(1_000_000.0)
+    gaps = ordered.where(F.col("previous_end").isNotNull()).select(gap.alias("gap_s"))
+    bucket = None
+    for order, _, _, high in GAP_BUCKETS:
+        cond = F.col("gap_s") < F.lit(high) if high is not None else F.lit(True)
+        bucket = F.when(cond, F.lit(order)) if bucket is None else bucket.when(cond, F.lit(order))
+    counted = gaps.groupBy(bucket.alias("bucket_order")).agg(F.count(F.lit(1)).alias("gaps"))
+    labels = r.sparkSession.createDataFrame(
+        [(o, label, lo, hi) for o, label, lo, hi in GAP_BUCKETS],
+        "bucket_order INT, bucket STRING, lo_s DOUBLE, hi_s DOUBLE")
+    return (counted.join(labels, "bucket_order")
+            .select("bucket_order", "bucket", "lo_s", "hi_s", "gaps")
+            .orderBy("bucket_order"))

@@ -17,7 +17,7 @@ Instead:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 HOT_KEY_SHARE = 1000
@@ -55,3 +55,37 @@ def attach_key_counts(rows: DataFrame, key: str, count_col: str,
         salted_rows[key].eqNullSafe(salted_counts["_count_key"]) & (salted_rows["_salt"] == salted_counts["_count_salt"]),
         "inner")
     return matched.drop("_salt", "_count_key", "_count_salt")
+
+
+def previous_in_group(rows: DataFrame, key: str, order: list[str], value: str, out: str,
+                      partitions: int | None = None) -> DataFrame:
+    """``rows`` plus ``out``: ``value`` of the previous row of the same ``key``
+    in ``order`` (null for a group's first row), without putting a large group
+    in one task.
+
+    A window partitioned by ``key`` sends a whole group to one task.  Instead:
+
+    1. rows are range-partitioned on ``(key, *order)``; a large group spans
+       several partitions, each holding a contiguous slice of it;
+    2. within a (key, partition) slice the previous value comes from a window,
+       so no slice is larger than a range partition;
+    3. each slice's last value is passed to the next slice of the same key
+       through a per-slice table (one row per slice; a key has at most as many
+       slices as there are partitions).
+
+    ``order`` must order rows within a key completely (add a unique column).
+    """
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(n, key, *order).withColumn("_slice", F.spark_partition_id())
+    in_slice = Window.partitionBy(key, "_slice").orderBy(*order)
+    with_prev = ranged.withColumn(out, F.lag(value).over(in_slice)) \
+                      .withColumn("_first_in_slice", F.row_number().over(in_slice) == 1)
+    slices = ranged.groupBy(key, "_slice").agg(
+        F.max_by(value, F.struct(*order)).alias("_slice_last"))
+    slices = slices.withColumn("_carry", F.lag("_slice_last").over(Window.partitionBy(key).orderBy("_slice")))
+    carry = slices.select(F.col(key).alias("_carry_key"), F.col("_slice").alias("_carry_slice"), "_carry")
+    joined = with_prev.join(
+        carry, with_prev[key].eqNullSafe(carry["_carry_key"]) & (with_prev["_slice"] == carry["_carry_slice"]),
+        "left")
+    filled = joined.withColumn(out, F.when(F.col("_first_in_slice"), F.col("_carry")).otherwise(F.col(out)))
+    return filled.drop("_slice", "_first_in_slice", "_carry_key", "_carry_slice", "_carry")

@@ -144,3 +144,19 @@ def test_reports_stay_in_the_jvm(demo):
                ss.session_requests(demo)]:
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_previous_in_group_spreads_a_hot_group(spark):
+    from gatewaylens.operators.skew import previous_in_group
+    # Made-up rows: one key holds half of them, the rest are small groups.
+    df = spark.range(0, 6000).select(
+        F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise((F.col("id") % 50).cast("string")).alias("k"),
+        F.col("id").alias("t"), (F.col("id") * 10).alias("v"))
+    out = previous_in_group(df, "k", ["t"], "v", "prev", partitions=8)
+    got = {(r.k, r.t): r.prev for r in out.collect()}
+    rows = sorted(df.collect(), key=lambda r: (r.k, r.t))
+    expected, last = {}, {}
+    for r in rows:
+        expected[(r.k, r.t)] = last.get(r.k)
+        last[r.k] = r.v
+    assert got == expected

@@ -16,11 +16,11 @@ OPERATOR_QUERIES = [
     "session_requests_histogram", "session_cost", "session_token_split", "session_rollup",
     "filter_date_range", "filter_sources", "empty_range", "filter_model_turns",
     "stray_records", "duplicate_requests", "validate_clean_table", "ingest_gaps",
-    "hourly_usage", "cost_by_user_model", "cache_savings", "session_duration", "late_arrivals",
+    "hourly_usage", "cost_by_user_model", "cache_savings", "session_duration", "late_arrivals", "session_gaps",
 ]
 SOURCE_QUERIES = ["partition_by_day", "sink_clean", "scan_clean_range"]
 ORDERED = {"record_listing", "model_usage", "daily_cost", "requests_by_source", "top_users_by_spend",
-           "top_users_by_calls", "token_split", "hourly_usage", "cost_by_user_model", "cache_savings", "late_arrivals"}
+           "top_users_by_calls", "token_split", "hourly_usage", "cost_by_user_model", "cache_savings", "late_arrivals", "session_gaps"}
 
 
 @pytest.mark.parametrize("name", OPERATOR_QUERIES + SOURCE_QUERIES)
