@@ -4,16 +4,16 @@ A line is *blank* when it is empty or white space only, *accepted* when its
 text, apart from surrounding white space, is exactly one JSON object under the
 JSON standard, and *rejected* otherwise.
 
-All checks are JVM expressions, evaluated inside whole-stage code generation:
+All checks are JVM expressions, evaluated on the executors:
 
-* ``from_json`` with every lenient reader option switched off marks single
-  quotes, bare ``NaN``/``Infinity``, leading zeros, comments, unquoted names,
-  raw control characters and truncated text as corrupt, while only skimming
-  the tokens (no values are materialised);
-* the JSON reader stops after the first complete value, so trailing text is
-  caught by parsing the line wrapped once as ``[line]`` and once as
-  ``{"k": line}``: text after the object either breaks one of the two or
-  closes the wrapper early, which the element and key counts reveal.
+* ``from_json`` of ``[line]`` with every lenient reader option switched off
+  and an empty element schema rejects single quotes, bare ``NaN``/``Infinity``,
+  leading zeros, comments, unquoted names, raw control characters and
+  truncated text, and counts the array's elements while skipping their values;
+  one element means nothing but separators followed the object;
+* the reader stops after the first complete value, so text after the object
+  that starts with ``]`` closes the wrapper early; parsing ``{"k": line}``
+  catches that case, as the ``]`` cannot close an object.
 
 Only accepted lines are then parsed once into a ``VARIANT``, which keeps the
 JSON type of every field (``false`` apart from ``"false"``, numbers apart
@@ -35,7 +35,6 @@ WHITE_SPACE = (
 
 _STRICT_JSON = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowNumericLeadingZeros": "false",
@@ -62,10 +61,9 @@ def is_blank(value: Column) -> Column:
 
 def is_single_object(text: Column) -> Column:
     """True when ``text`` (already stripped) is exactly one strict JSON object."""
-    strict_ok = F.from_json(text, "_corrupt STRING", _STRICT_JSON).getField("_corrupt").isNull()
-    one_element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<>>", _STRICT_JSON)
     one_key = F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}"))).isNotNull()
-    return F.coalesce(text.startswith("{") & strict_ok & one_element & one_key, F.lit(False))
+    return F.coalesce(text.startswith("{") & (F.size(elements) == F.lit(1)) & one_key, F.lit(False))
 
 
 def line_kind(value: Column) -> Column:
