@@ -290,6 +290,14 @@ def cache_savings(spark, tables_dir):
     return rp.cache_savings(_report_input(spark, tables_dir))
 
 
+def active_users_daily(spark, tables_dir):
+    return rp.active_users_daily(_report_input(spark, tables_dir))
+
+
+def cost_per_thousand_tokens(spark, tables_dir):
+    return rp.cost_per_thousand_tokens(_report_input(spark, tables_dir))
+
+
 def dashboard_reports(spark, tables_dir):
     return dashboard.dashboard_summary(_clean(spark, tables_dir))
 

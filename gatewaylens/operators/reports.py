@@ -173,3 +173,30 @@ def cache_savings(r: DataFrame) -> DataFrame:
                     (F.col("cache_hits") * F.lit(100.0) / F.col("requests")).alias("hit_pct"),
                     "cached_cost_usd", "uncached_cost_usd")
             .orderBy(F.desc("requests"), F.asc("model")))
+
+
+def active_users_daily(r: DataFrame) -> DataFrame:
+    """Per record date: distinct users active that day, and users whose first
+    request in the report input falls on that day.  Rows without a date are
+    left out; dates in ascending order."""
+    dated = r.where(F.col("date").isNotNull()).select("user", "date")
+    active = dated.groupBy("date").agg(F.count_distinct("user").alias("active_users"))
+    first_seen = (dated.groupBy("user").agg(F.min("date").alias("date"))
+                  .groupBy("date").agg(F.count(F.lit(1)).alias("new_users")))
+    return (active.join(first_seen, "date", "left")
+            .select("date", "active_users",
+                    F.coalesce(F.col("new_users"), F.lit(0).cast("bigint")).alias("new_users"))
+            .orderBy("date"))
+
+
+def cost_per_thousand_tokens(r: DataFrame) -> DataFrame:
+    """Per short model name and record date: exact cost, total tokens and the
+    cost per thousand total tokens (null when no tokens were logged), to spot
+    price changes.  Rows without a date are left out."""
+    agg = (r.where(F.col("date").isNotNull())
+           .groupBy("model", "date")
+           .agg(as_double(exact_cost()).alias("cost_usd"), long_sum("total_tokens").alias("total_tokens")))
+    per_k = F.try_divide(F.col("cost_usd") * F.lit(1000.0), F.col("total_tokens"))
+    return (agg.select("model", "date", "cost_usd", "total_tokens",
+                       F.when(F.col("total_tokens") > 0, per_k).alias("cost_per_1k_tokens"))
+            .orderBy("model", "date"))
