@@ -73,3 +73,12 @@ def test_extract_source_reads_a_local_mirror(spark, sf, scratch):
     runs = read_table(spark, sf, "extract_runs")
     loaded = ig.refetch_missing_days(spark, runs, url, lk.Lake(f"{scratch}/lake"))
     assert loaded.count() == 0
+
+
+def test_missing_day_can_fail(spark, sf, scratch):
+    lines = ar.with_ingest_date(read_table(spark, sf, "gateway_log_lines"))
+    lk.write_raw_archive(lines.where(F.col("ingest_date") == "2026-04-01"), f"{scratch}/days")
+    url = f"{scratch}/days/ingest_date={{date}}"
+    assert read_extract(spark, url, ["2030-01-01"]).count() == 0
+    with pytest.raises(Exception, match="no extract for 2030-01-01"):
+        read_extract(spark, url, ["2030-01-01"], missing="fail").count()
