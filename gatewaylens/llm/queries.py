@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatewaylens.llm import archives, licenses, packing, secrets, toxicity
+from gatewaylens.llm import archives, decontamination, licenses, packing, secrets, toxicity
 from gatewaylens.llm.tokens import tokenizer_path
 from gatewaylens.session import run_dir
 from gatewaylens.sources.tables import read_table
@@ -35,3 +35,8 @@ def deduplicate_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for each document."""
     return toxicity.toxicity_report(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def find_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, whole or edited."""
+    return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
