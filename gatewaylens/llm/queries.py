@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatewaylens.llm import archives, decontamination, licenses, packing, secrets, toxicity
+from gatewaylens.llm import archives, decontamination, licenses, near_duplicates, packing, secrets, toxicity
 from gatewaylens.llm.tokens import tokenizer_path
 from gatewaylens.session import run_dir
 from gatewaylens.sources.tables import read_table
@@ -40,3 +40,8 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold benchmark items, whole or edited."""
     return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents, and the one of each that stays."""
+    return near_duplicates.similar_documents(read_table(spark, tables_dir, "documents"))

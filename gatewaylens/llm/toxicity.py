@@ -9,12 +9,13 @@ model is a short list of weights that is sent to every task.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import PandasUDFType
 
 from gatewaylens.llm.licenses import text_words
 
@@ -106,26 +107,27 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> tup
     return np.frombuffer(model.at, "<u4").astype(np.int64), np.frombuffer(model.weights, "<f4").astype(float), model.bias
 
 
-def score_texts(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float]) -> DataFrame:
-    """Add ``score`` (0 to 1, higher is likelier toxic) to the columns ``doc_id`` and ``text``.
+def toxicity_score(spark: SparkSession, model: tuple[np.ndarray, np.ndarray, float]) -> Callable[[Column], Column]:
+    """A column function that scores texts from 0 to 1; higher is likelier toxic.
 
     Null and empty texts have no features and get the model's base rate.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent = spark.sparkContext.broadcast(model)
 
-    def score(batches):
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         kept, weights, bias = sent.value
         dense = np.zeros(1 << BITS, np.float32)
         dense[kept] = weights
         for batch in batches:
             scores = []
-            for text in batch["text"]:
+            for text in batch:
                 at = features(text)
                 at = np.unique(at[dense[at] != 0])
                 scores.append(sigmoid(float(dense[at].sum()) + bias))
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "score": scores})
+            yield pd.Series(scores, dtype=float)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).mapInPandas(score, "doc_id long, score double")
+    scored = F.pandas_udf(score, "double", PandasUDFType.SCALAR_ITER)
+    return lambda text: scored(text.cast("binary"))
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -135,6 +137,7 @@ def held_out(doc_id: str = "doc_id"):
 
 def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every text with a model fitted on the labelled documents that are not held out."""
-    scored = score_texts(docs, train(docs, labels.where(~held_out())))
+    score = toxicity_score(docs.sparkSession, train(docs, labels.where(~held_out())))
+    scored = docs.select("doc_id", score(F.col("text")).alias("score"))
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= REJECTED_FROM).cast("int").alias("predicted"))
