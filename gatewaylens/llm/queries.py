@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatewaylens.llm import archives, decontamination, licenses, near_duplicates, packing, secrets, toxicity
+from gatewaylens.llm import archives, decontamination, licenses, near_duplicates, nearest, packing, secrets, toxicity
 from gatewaylens.llm.tokens import tokenizer_path
 from gatewaylens.session import run_dir
 from gatewaylens.sources.tables import read_table
@@ -45,3 +45,8 @@ def find_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, and the one of each that stays."""
     return near_duplicates.similar_documents(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return nearest.nearest_neighbors(read_table(spark, tables_dir, "embeddings"))
