@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatewaylens.llm import archives, decontamination, licenses, near_duplicates, nearest, packing, secrets, toxicity
+from gatewaylens.llm import (
+    archives, decontamination, licenses, near_duplicates, nearest, packing, repeats, secrets, toxicity,
+)
 from gatewaylens.llm.tokens import tokenizer_path
 from gatewaylens.session import run_dir
 from gatewaylens.sources.tables import read_table
@@ -50,3 +52,8 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return nearest.nearest_neighbors(read_table(spark, tables_dir, "embeddings"))
+
+
+def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the 400-byte strings that occur more than once."""
+    return repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
