@@ -17,19 +17,24 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatewaylens.llm.staging import staged
+
 END = "\r\n"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = ("record_id string, page_id long, record_type string, refers_to string, "
           "payload_digest string, payload_bytes long, url string, payload string")
 ROWS_AT_ONCE = 500
+RECORDS_PER_FILE = 5_000  # readers take whole files, so their size is bounded
 
 
 def payload_digest(payload: Column) -> Column:
     """SHA-1 in upper-case base32: every five hex digits are four base32 digits."""
-    digits = F.sha1(payload)
-    parts = [F.lpad(F.conv(F.substr(digits, F.lit(5 * i + 1), F.lit(5)), 16, 32), 4, "0") for i in range(8)]
-    return F.translate(F.upper(F.concat(*parts)), "0123456789ABCDEFGHIJKLMNOPQRSTUV",
-                       "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    def base32(digits: Column) -> Column:
+        parts = [F.lpad(F.conv(F.substr(digits, F.lit(5 * i + 1), F.lit(5)), 16, 32), 4, "0") for i in range(8)]
+        return F.translate(F.upper(F.concat(*parts)), "0123456789ABCDEFGHIJKLMNOPQRSTUV",
+                           "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+
+    return F.transform(F.array(F.sha1(payload)), base32)[0]  # as an array element, the hash is computed once
 
 
 def _record_id(page_id: Column, digest: Column) -> Column:
@@ -61,7 +66,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     """
     payload = F.coalesce("html", F.lit(""))
     pages = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), payload_digest(payload).alias("digest"))
-    heads = pages.where(F.col("page_id").isNotNull() & (F.octet_length("payload") >= least_bytes)).drop("payload")
+    heads = staged(pages.where(F.col("page_id").isNotNull() & (F.octet_length("payload") >= least_bytes)).drop("payload"), "heads")
     kept = heads.groupBy("digest").agg(F.max("page_id").alias("kept_id"), F.min("page_id").alias("first_id"))
     revisits = heads.join(kept.where("first_id < kept_id").drop("first_id"), "digest").where("page_id < kept_id")
 
@@ -75,8 +80,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
         END, *_headers("revisit"), F.lit(f"WARC-Profile: {IDENTICAL}"),
         F.concat(F.lit("WARC-Refers-To: "), _record_id(F.col("kept_id"), F.col("digest"))),
         F.lit("Content-Length: 0"), F.lit(""), F.lit("")).alias("value"))
-    # Rebalancing bounds the size of each file, since readers take whole files.
-    (full.unionAll(short).hint("rebalance").write.option("lineSep", END + END).option("compression", "gzip").text(path))
+    (full.unionAll(short).write.option("lineSep", END + END).option("compression", "gzip")
+     .option("zlib.compress.level", "BEST_SPEED").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 
 def parse_records(file: io.BufferedIOBase) -> Iterator[tuple]:
