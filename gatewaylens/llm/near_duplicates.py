@@ -2,7 +2,7 @@
 
 Texts with the same set of word shingles are one node.  Nodes that agree on a
 band of their signatures share a bucket.  In each bucket every node is first
-compared with the bucket's smallest one; what is then still in different
+compared with two of them, drawn by a hash; what is then still in different
 components is compared across them.  So a bucket of thousands of copies costs
 thousands of comparisons, not millions, and no link between components is lost.
 
@@ -27,7 +27,7 @@ WORDS = 5
 PERCENT = 75            # least similarity: 100 * intersection >= PERCENT * union
 BANDS, ROWS = 32, 4     # a pair at 75 % shares no band with a chance of 5 in a million
 BATCH = 16              # signature values compared at a time
-MISSED = 1e-6           # chance of pruning a pair that is similar enough
+MISSED = 1e-4           # chance of pruning a pair that is similar enough
 HASHED_TOGETHER = 2048
 
 _random = np.random.default_rng(20240501)
@@ -146,10 +146,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     same = prints.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("node"))
     nodes = prints.join(same.withColumnRenamed("set_id", "same_id"), (F.col("doc_id") == F.col("node")) & (F.col("set_id") == F.col("same_id")))
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
-    centers = banded.groupBy("bucket").agg(F.min("node").alias("center"), F.max("node").alias("last")).where("center < last").drop("last")
+    centers = banded.groupBy("bucket").agg(
+        *(f(F.struct(F.xxhash64("node", "bucket"), "node"))["node"].alias(name) for f, name in ((F.min, "center"), (F.max, "second")))
+    ).where("center != second")
     shared = staged(banded.join(centers, "bucket"), "buckets")
 
-    stars = shared.where("node != center").select(F.col("node").alias("a"), F.col("center").alias("b")).distinct()
+    stars = shared.select("node", F.explode(F.array("center", "second")).alias("other")).where("node != other")
+    stars = stars.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
     signatures = nodes.select("node", "signature")
     close = staged(_similar(stars, signatures), "pairs")
     members = close.select(F.col("a").alias("node")).unionAll(close.select("b")).distinct()
@@ -183,12 +186,12 @@ def _across_components(shared: DataFrame, groups: DataFrame) -> DataFrame:
     Nodes of a bucket's largest component are only paired with the others.
     """
     placed = (shared.join(groups, "node", "left")
-              .select("bucket", "node", "center", F.coalesce("component", "node").alias("component")))
+              .select("bucket", "node", "center", "second", F.coalesce("component", "node").alias("component")))
     sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("size"))
     mixed = (sizes.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("parts"))
              .where("parts > 1").select("bucket", F.col("top.component").alias("largest")))
     placed = staged(placed.join(mixed, "bucket"), "mixed")
     other = placed.where("component != largest").select("bucket", F.col("node").alias("b"), F.col("component").alias("other"))
     return (placed.join(other, "bucket")
-            .where("component != other and (component = largest or node > b) and center != node and center != b")
+            .where("component != other and (component = largest or node > b) and node not in (center, second) and b not in (center, second)")
             .select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct())
