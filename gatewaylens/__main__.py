@@ -45,7 +45,6 @@ def _parser() -> argparse.ArgumentParser:
     which.add_argument("--day", help="one ingest day, YYYY-MM-DD")
     which.add_argument("--latest", action="store_true", help="the latest folder day")
     ingest.add_argument("--strict", action="store_true", help="fail a day with rejected lines")
-    ingest.add_argument("--path-prefix", default=None, help="archive root in file_path, e.g. raw/")
 
     fetch = sub.add_parser("fetch", help="fetch days from the extract service and load them")
     fetch.add_argument("--url", required=True, help="URL template with {date}")
@@ -95,7 +94,7 @@ def main(argv: list[str] | None = None) -> int:
         rules = _rules(spark, args.rules)
         if args.day or args.latest:
             day = dt.date.fromisoformat(args.day) if args.day else None
-            rows = ig.daily_ingest(lines, lake, day, rules, strict=args.strict, path_prefix=args.path_prefix)
+            rows = ig.daily_ingest(lines, lake, day, rules, strict=args.strict)
         elif args.strict:
             rows = ig.load_days(lines, lake, rules, strict=True)
         else:
@@ -107,8 +106,9 @@ def main(argv: list[str] | None = None) -> int:
         from gatewaylens.sources.http_extract import read_extract
 
         lake = Lake(args.lake)
-        lk.write_lines(read_extract(spark, args.url, _days(args.days)), lake.fetched)
-        rows = ig.load_days(lk.read_lines(spark, lake.fetched), lake, _rules(spark, args.rules))
+        days = _days(args.days)
+        lk.write_lines(read_extract(spark, args.url, days), lake.fetched)
+        rows = ig.load_days(ig.lines_of_days(lk.read_lines(spark, lake.fetched), days), lake, _rules(spark, args.rules))
         print(f"loaded {rows.count()} clean rows into {lake.clean}")
     elif args.command == "stream":
         from gatewaylens.streaming.incremental import run_incremental_ingest, start_incremental_ingest

@@ -92,9 +92,9 @@ def user_message_count(record: Column) -> Column:
     """
     path = "$.proxy_server_request.messages"
     roles = F.try_variant_get(record, path, "array<struct<role:string>>")
-    by_role = F.size(F.filter(roles, lambda m: m["role"] == F.lit("user")))
+    by_role = F.array_size(F.filter(roles, lambda m: m["role"] == F.lit("user")))
     messages = F.try_variant_get(record, path, "array<variant>")
-    by_element = F.size(F.filter(messages, lambda m: F.try_variant_get(m, "$.role", "string") == F.lit("user")))
+    by_element = F.array_size(F.filter(messages, lambda m: F.try_variant_get(m, "$.role", "string") == F.lit("user")))
     return F.coalesce(by_role.cast("bigint"), by_element.cast("bigint"), F.lit(0).cast("bigint"))
 
 

@@ -74,6 +74,19 @@ def line_kind(value: Column) -> Column:
             .otherwise(F.lit(REJECTED)))
 
 
+_NARROW_RECORD = ", ".join(f"{name} variant" for name in (
+    "request_id", "session_id", "user", "model", "spend", "prompt_tokens", "completion_tokens", "total_tokens",
+    "startTime", "endTime", "cache_hit", "request_tags")) + ", proxy_server_request struct<messages:array<struct<role:variant>>>"
+
+
 def parse_record(value: Column) -> Column:
-    """The accepted line as a ``VARIANT`` object (null if it cannot be parsed)."""
-    return F.try_parse_json(stripped(value))
+    """The accepted line as a ``VARIANT`` object.
+
+    A variant holds 16 MB at most.  Of longer lines only the fields that
+    cleaning reads are kept, without the messages' content.  A line that still
+    gives no record raises an error rather than a row of defaults.
+    """
+    text = stripped(value)
+    narrow = F.to_variant_object(F.from_json(text, _NARROW_RECORD))
+    failed = F.raise_error(F.lit("an accepted log line could not be parsed")).cast("variant")
+    return F.coalesce(F.try_parse_json(text), narrow, failed)

@@ -11,7 +11,6 @@ and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,16 +23,10 @@ from gatewaylens.operators import reports as rp
 from gatewaylens.operators import sessions as ss
 from gatewaylens.plans import adhoc_sql, dashboard
 from gatewaylens.plans import ingest as ig
-from gatewaylens.schemas import CLEAN_SCHEMA
 from gatewaylens.sources import archive as ar
 from gatewaylens.sources import lake as lk
 from gatewaylens.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
-# The archive root at the start of every file_path in gateway_log_lines.
-ARCHIVE_PREFIX = "raw/"
-
 # Example ranges for the two range jobs.
 EMPTY_RANGE_DAYS = (dt.date(2026, 4, 5), dt.date(2026, 4, 30))
 SCAN_RANGE_DAYS = (dt.date(2026, 3, 30), dt.date(2026, 4, 10))
@@ -133,7 +126,8 @@ def daily_cost_from_logs(spark, tables_dir):
 
 def reject_lines(spark, tables_dir):
     lake = _lake(spark, "reject-lines")
-    lk.write_rejects(ar.rejected_lines(_lines(spark, tables_dir)), lake.rejects)
+    lines = _lines(spark, tables_dir)
+    lk.write_rejects(ar.rejected_lines(lines), lake.rejects, ar.with_ingest_date(lines).select("ingest_date").distinct())
     return lk.read_rejects(spark, lake.rejects)
 
 
@@ -152,18 +146,13 @@ def sink_clean(spark, tables_dir):
 
 def daily_ingest(spark, tables_dir):
     return ig.daily_ingest(_lines(spark, tables_dir), _lake(spark, "daily-ingest"),
-                           rules=_rules(spark, tables_dir), path_prefix=ARCHIVE_PREFIX)
+                           rules=_rules(spark, tables_dir))
 
 
 def strict_daily_ingest(spark, tables_dir):
-    """The strict load of the latest day; a day with rejected lines fails and
-    yields no rows (the error is logged)."""
-    try:
-        return ig.daily_ingest(_lines(spark, tables_dir), _lake(spark, "strict-ingest"),
-                               rules=_rules(spark, tables_dir), strict=True, path_prefix=ARCHIVE_PREFIX)
-    except ig.RejectedLinesError as err:
-        log.error("strict ingest failed: %s", err)
-        return spark.createDataFrame([], CLEAN_SCHEMA)
+    """The strict load of the latest day; a day with rejected lines fails."""
+    return ig.daily_ingest(_lines(spark, tables_dir), _lake(spark, "strict-ingest"),
+                           rules=_rules(spark, tables_dir), strict=True)
 
 
 def backfill_ingest(spark, tables_dir):

@@ -42,9 +42,9 @@ def apply_settings(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder.  Only
-    when neither is set (a local run or a test) is a private folder created and
-    registered as the checkpoint folder.
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder.  Where
+    neither is set, a local run gets a private folder, registered as the
+    checkpoint folder, and a cluster run fails.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -52,6 +52,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="gatewaylens-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

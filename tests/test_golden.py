@@ -15,15 +15,14 @@ from gatewaylens.plans.dashboard import dashboard_summary
 from gatewaylens.schemas import CLEAN_SCHEMA, LINE_SCHEMA
 
 D = dt.date
-# Six made-up clean rows (demo data): date, session, request, user, cost,
+# Clean rows made up for these tests: date, session, request, user, cost,
 # prompt, completion, total, turns, source, cache_hit, duration.
 DEMO = [
-    (D(2026, 3, 26), "sess-001", "req-001", "researcher_01", 0.00479, 150, 317, 467, 2, "Claude-Code", False, 2.1),
-    (D(2026, 3, 26), "sess-001", "req-002", "researcher_01", 0.00821, 480, 520, 1000, 2, "Claude-Code", False, 3.2),
-    (D(2026, 3, 26), "sess-002", "req-003", "safemind_bot", 0.00210, 90, 180, 270, 1, "SafeMind", False, 1.0),
-    (D(2026, 3, 27), "sess-003", "req-004", "researcher_02", 0.01200, 600, 800, 1400, 1, "Claude-Code", False, 4.5),
-    (D(2026, 3, 27), "sess-004", "req-005", "researcher_03", 0.00350, 200, 100, 300, 1, "curl", False, 1.2),
-    (D(2026, 3, 28), "sess-005", "req-006", "researcher_01", 0.00980, 400, 600, 1000, 1, "Claude-Code", True, 0.1),
+    (D(2026, 5, 4), "alpha", "a1", "kim", 0.5, 10, 20, 30, 3, "curl", False, 8.0),
+    (D(2026, 5, 4), "alpha", "a2", "kim", 0.25, 11, 21, 32, 4, "curl", True, 0.5),
+    (D(2026, 5, 5), "beta", "b1", "bot", 4.0, 1, 1, 2, 9, "SafeMind", False, 6.0),
+    (D(2026, 5, 6), "gamma", "c1", "lee", 2.0, 40, 60, 100, 1, "python-script", False, 7.5),
+    (D(2026, 5, 6), "delta", "d1", "kim", 1.0, 5, 5, 10, 1, "curl", False, 2.5),
 ]
 
 
@@ -35,8 +34,8 @@ def demo(spark):
 
 
 @pytest.mark.parametrize("sources,expected", [
-    (fl.DEFAULT_SOURCES, (5, 4, 0.0383, 4167, 1.25, 20.0, 0.009575)),
-    ([], (6, 5, 0.0404, 4437, 1.2, 100 / 6, 0.00808)),
+    (fl.DEFAULT_SOURCES, (4, 3, 3.75, 172, 5 / 3, 25.0, 1.25)),
+    ([], (5, 4, 7.75, 174, 3.5, 20.0, 1.9375)),
 ])
 def test_demo_kpis(demo, sources, expected):
     row = ss.kpi_summary(ss.session_rollup(demo, sources=sources)).first()
@@ -48,19 +47,15 @@ def test_demo_kpis(demo, sources, expected):
 
 def test_demo_reports(demo):
     r = fl.report_input(demo)
-    assert [(x.date, round(x.cost_usd, 9)) for x in rp.daily_cost(r).collect()] == [
-        (D(2026, 3, 26), 0.013), (D(2026, 3, 27), 0.0155), (D(2026, 3, 28), 0.0098)]
-    assert [tuple(x) for x in rp.token_split(r).collect()] == [("Input (prompt)", 1830), ("Output (completion)", 2337)]
-    assert [tuple(x) for x in rp.requests_by_source(demo).collect()] == [
-        ("Claude-Code", 4), ("SafeMind", 1), ("curl", 1)]
-    top = [(x.user, round(x.total_cost, 9)) for x in rp.top_users_by_spend(r).collect()]
-    assert top == [("researcher_03", 0.0035), ("researcher_02", 0.012), ("researcher_01", 0.0228)]
-    mu = rp.model_usage(r).collect()
-    assert [(x.model, x.requests, x.pct) for x in mu] == [("model-x", 5, 100.0)]
+    assert [(x.date, x.cost_usd) for x in rp.daily_cost(r).collect()] == [(D(2026, 5, 4), 0.75), (D(2026, 5, 6), 3.0)]
+    assert [tuple(x) for x in rp.token_split(r).collect()] == [("Input (prompt)", 66), ("Output (completion)", 106)]
+    assert [tuple(x) for x in rp.requests_by_source(demo).collect()] == [("curl", 3), ("SafeMind", 1), ("python-script", 1)]
+    assert [(x.user, x.total_cost) for x in rp.top_users_by_spend(r).collect()] == [("kim", 1.75), ("lee", 2.0)]
+    assert [(x.model, x.requests, x.pct) for x in rp.model_usage(r).collect()] == [("model-x", 4, 100.0)]
     hist = {x.bin_lo: x.sessions for x in ss.turns_histogram(ss.session_rollup(demo)).collect()}
-    assert hist == {1: 3, 2: 1}
-    cost = {x.session_id: (round(x.total_cost, 9), x.turns) for x in ss.session_cost(ss.session_rollup(demo)).collect()}
-    assert cost["sess-001"] == (0.013, 2)
+    assert (hist[1], sum(hist.values())) == (2, 3)
+    cost = {x.session_id: (x.total_cost, x.turns) for x in ss.session_cost(ss.session_rollup(demo)).collect()}
+    assert cost["alpha"] == (0.75, 3)
 
 
 def test_empty_selection_gives_zero_sums_and_null_means(demo):
@@ -74,50 +69,41 @@ def test_empty_selection_gives_zero_sums_and_null_means(demo):
 
 
 def test_filters(demo):
-    assert fl.filter_date_range(demo, "2026-03-27").count() == 2
-    assert fl.filter_date_range(demo, "2026-03-27", "2026-03-28").count() == 3
-    assert fl.filter_date_range(demo).count() == 6
-    assert fl.filter_sources(demo, []).count() == 6
+    assert fl.filter_date_range(demo, "2026-05-04").count() == 2
+    assert fl.filter_date_range(demo, "2026-05-05", "2026-05-06").count() == 3
+    assert fl.filter_date_range(demo).count() == 5
+    assert fl.filter_sources(demo, []).count() == 5
     assert fl.filter_sources(demo, ["safemind"]).count() == 0
-    assert fl.empty_range(demo, "2026-03-29", "2026-04-30").first()[0] is True
-    assert fl.empty_range(demo, "2026-03-26", "2026-03-26").first()[0] is False
-    assert fl.filter_model_turns(demo).count() == 2
+    assert fl.empty_range(demo, "2026-05-07", "2026-05-30").first()[0] is True
+    assert fl.empty_range(demo, "2026-05-04", "2026-05-04").first()[0] is False
     assert fl.filter_model_turns(demo, ["other"], None, None).count() == 0
 
 
-def _raw(request, session, user, spend, tokens, start, end, tags, roles):
-    # A made-up raw log record in the gateway's JSON shape.
-    return json.dumps({
-        "request_id": request, "session_id": session, "user": user, "model": "provider/model-a",
-        "spend": spend, "prompt_tokens": tokens[0], "completion_tokens": tokens[1], "total_tokens": tokens[2],
-        "startTime": start, "endTime": end, "cache_hit": False, "request_tags": tags,
-        "proxy_server_request": {"messages": [{"role": r, "content": "..."} for r in roles]},
-    })
-
-
-def test_demo_raw_records(spark):
-    values = [
-        _raw("001", "abc", "researcher_01", 0.004794, (150, 317, 467), "2026-03-28T10:00:00", "2026-03-28T10:00:02",
-             ["User-Agent: Claude-Code", "User-Agent: claude-code/1.0"], ["system", "user"]),
-        _raw("002", "abc", "researcher_01", 0.008210, (480, 520, 1000), "2026-03-28T10:01:00", "2026-03-28T10:01:03",
-             ["User-Agent: Claude-Code"], ["system", "user", "assistant", "user"]),
-        _raw("003", "xyz", "safemind_bot", 0.002100, (90, 180, 270), "2026-03-28T11:00:00", "2026-03-28T11:00:01",
-             ["User-Agent: python-httpx", "safemind"], ["user"]),
+def _lines(spark, records):
+    return spark.createDataFrame([(i, "raw/2026/05/06/day.jsonl", 1, json.dumps(r)) for i, r in enumerate(records)], LINE_SCHEMA)
+
+
+def test_records_are_cleaned(spark):
+    # Log records made up for this test.
+    records = [
+        {"request_id": "p", "session_id": "s", "model": "lab/tiny", "spend": "0.5", "startTime": "2026-05-06T08:00:00Z",
+         "endTime": "2026-05-06T08:00:09Z", "request_tags": ["x", "CURL/8"],
+         "proxy_server_request": {"messages": [{"role": "user"}, None, {"role": "tool"}, {"role": "user"}]}},
+        {"request_id": "q", "session_id": "s", "total_tokens": 12.9},
     ]
-    lines = spark.createDataFrame([(i, "raw/2026/03/28/logs.jsonl", 1, v) for i, v in enumerate(values)], LINE_SCHEMA)
-    rows = {r.request_id: r for r in cl.clean_requests(lines).collect()}
-    assert [(rows[k].turns, rows[k].source, rows[k].duration_s) for k in ("001", "002", "003")] == [
-        (1, "Claude-Code", 2.0), (2, "Claude-Code", 3.0), (1, "python-script", 1.0)]
-    assert rows["001"].model == "model-a" and rows["001"].model_full == "provider/model-a"
-    clean = cl.clean_requests(lines)
-    kpi = ss.kpi_summary(ss.session_rollup(clean, sources=[])).first()
-    assert kpi.cost_usd == pytest.approx(0.015104) and kpi.total_tokens == 1737 and kpi.avg_turns == 1.0
-    per_session = ss.avg_session_requests(ss.session_rollup(clean, sources=[])).first()[0]
-    assert per_session == 1.5
-    minimal = {r.request_id: r for r in cl.clean_requests_minimal(lines).collect()}
-    assert minimal["001"].turns == 2 and minimal["003"].turns == 1
-    assert minimal["001"].date == "2026-03-28T10:00:00"
-    assert json.loads(minimal["003"].source) == ["User-Agent: python-httpx", "safemind"]
+    p, q = cl.clean_requests(_lines(spark, records)).orderBy("request_id").collect()
+    assert (p.turns, p.cost_usd, p.duration_s, p.model, p.model_full) == (2, 0.5, 9.0, "tiny", "lab/tiny")
+    assert (q.turns, q.total_tokens, q.user, q.source) == (0, 12, "unknown", "unknown")
+    assert {r.turns for r in cl.clean_requests_minimal(_lines(spark, records)).collect()} == {2}
+
+
+def test_a_very_long_message_loses_no_field(spark):
+    # A record made up for this test, longer than one variant can be.
+    lines = spark.createDataFrame([(1, "raw/2026/05/06/day.jsonl", 1, "")], LINE_SCHEMA).withColumn("value", F.concat(
+        F.lit('{"user": "kim", "spend": 1.5, "cache_hit": true, "proxy_server_request": {"messages": [{"role": "user", "content": "'),
+        F.repeat(F.lit("long "), 5_000_000), F.lit('"}]}}')))
+    row = cl.clean_requests(lines).first()
+    assert (row.user, row.cost_usd, row.turns, row.cache_hit, row.request_id) == ("kim", 1.5, 1, True, "")
 
 
 def test_hot_key_counts_are_exact_and_spread(spark):

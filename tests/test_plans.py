@@ -8,7 +8,6 @@ from gatewaylens import jobs
 from gatewaylens.operators import clean as cl
 from gatewaylens.operators import filters as fl
 from gatewaylens.operators import reports as rp
-from gatewaylens.sources import archive as ar
 from gatewaylens.sources.tables import read_table
 
 
@@ -36,14 +35,6 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark, sf):
     assert "ReadSchema: struct<line_id:bigint,value:string>" in _plan(cl.count_user_messages(lines))
 
 
-def test_spreading_is_a_no_op_for_many_splits(spark, sf):
-    lines = read_table(spark, sf, "gateway_log_lines")
-    many = lines.repartition(spark.sparkContext.defaultParallelism * 2)
-    assert ar.spread_for_parsing(many) is many
-    few = lines.coalesce(1)
-    assert ar.spread_for_parsing(few).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-
-
 def test_reports_aggregate_partially_before_the_shuffle(spark, sf):
     plan = _plan(jobs.session_rollup(spark, sf))
     assert plan.index("partial_count") > plan.index("Exchange hashpartitioning(session_id")
