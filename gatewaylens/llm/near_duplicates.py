@@ -2,13 +2,14 @@
 
 Texts with the same set of word shingles are one node.  Nodes that agree on a
 band of their signatures share a bucket.  In each bucket every node is first
-compared with two of them, drawn by a hash; what is then still in different
-components is compared across them.  So a bucket of thousands of copies costs
-thousands of comparisons, not millions, and no link between components is lost.
+compared with two of them, the same two in most buckets of a group.  What is then
+still in different components is compared across them, block by block: a node is
+sent once to each block of its bucket, not once per partner, and only pairs that
+may be similar leave the block.  No link between components is lost.
 
 A comparison reads two signatures in batches and stops as soon as the posterior
 probability of the wanted similarity falls below ``MISSED``.  The survivors are
-confirmed on their full shingle sets.
+confirmed on the full shingle sets of their texts.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ BANDS, ROWS = 32, 4     # a pair at 75 % shares no band with a chance of 5 in a
 BATCH = 16              # signature values compared at a time
 MISSED = 1e-4           # chance of pruning a pair that is similar enough
 HASHED_TOGETHER = 2048
+BLOCK_NODES = 1024      # expected size of a block, and of its texts in shingles
+BLOCK_SHINGLES = 2_000_000
 
 _random = np.random.default_rng(20240501)
 _FACTORS = _random.integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
@@ -110,20 +113,43 @@ def _prune(batches):
         yield batch.iloc[left][["a", "b"]]
 
 
+def _alike(a: np.ndarray, b: np.ndarray) -> bool:
+    at = np.minimum(np.searchsorted(b, a), len(b) - 1)
+    both = int((b[at] == a).sum())
+    return 100 * both >= PERCENT * (len(a) + len(b) - both)
+
+
 def _confirm(batches):
     for batch in batches:
-        alike = []
-        for a, b in zip(batch["set_a"], batch["set_b"]):
-            a, b = np.frombuffer(a, "<u8"), np.frombuffer(b, "<u8")
-            at = np.minimum(np.searchsorted(b, a), len(b) - 1)
-            both = int((b[at] == a).sum())
-            alike.append(100 * both >= PERCENT * (len(a) + len(b) - both))
+        alike = [_alike(shingles(a), shingles(b)) for a, b in zip(batch["text_a"], batch["text_b"])]
         yield batch.loc[np.array(alike, bool), ["a", "b"]]
 
 
-def _sets(batches):
-    for batch in batches:
-        yield pd.DataFrame({"node": batch["node"], "set": [shingles(t).astype("<u8").tobytes() for t in batch["text"]]})
+def _compare_block(members: pd.DataFrame) -> pd.DataFrame:
+    """The pairs of a block that may be similar enough and lie in different components."""
+    members = members.sort_values("node", ignore_index=True)
+    node, component, part = (members[c].to_numpy() for c in ("node", "component", "part"))
+    values = np.frombuffer(b"".join(members["signature"]), "<u2").reshape(len(members), -1)
+    one_part = members["low"].iat[0] == members["high"].iat[0]
+    least, found = least_matches(), []
+    for i in range(1, len(members)):
+        wanted = component[:i] != component[i]
+        left = np.flatnonzero(wanted if one_part else wanted & (part[:i] != part[i]))
+        matches = np.zeros(len(left), int)
+        for at, needed in enumerate(least):
+            if not len(left):
+                break
+            batch = slice(at * BATCH, (at + 1) * BATCH)
+            matches = matches + (values[left, batch] == values[i, batch]).sum(axis=1)
+            left, matches = left[matches >= needed], matches[matches >= needed]
+        found += [(node[i], node[j]) for j in left]
+    pairs = pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+    return pairs.assign(**{c: members[c].iat[0] for c in ("bucket", "low", "high")})
+
+
+def _confirm_block(pairs: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
+    sets = {node: shingles(text) for node, text in zip(texts["node"], texts["text"])}
+    return pairs.loc[[_alike(sets[a], sets[b]) for a, b in zip(pairs["a"], pairs["b"])], ["a", "b"]]
 
 
 def _both_ends(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
@@ -144,24 +170,23 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     prints = staged(docs.mapInPandas(_fingerprints, "doc_id long, n_shingles long, set_id binary, signature binary, bands array<long>"), "prints")
     same = prints.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("node"))
-    nodes = prints.join(same.withColumnRenamed("set_id", "same_id"), (F.col("doc_id") == F.col("node")) & (F.col("set_id") == F.col("same_id")))
-    banded = nodes.select("node", F.explode("bands").alias("bucket"))
+    nodes = (prints.join(same.withColumnRenamed("set_id", "same_id"), (F.col("doc_id") == F.col("node")) & (F.col("set_id") == F.col("same_id")))
+             .dropDuplicates(["node"]))
+    texts = docs.withColumnRenamed("doc_id", "node").dropDuplicates(["node"])
+    banded = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
+    drawn = F.struct(F.xxhash64("node"), "node")
     centers = banded.groupBy("bucket").agg(
-        *(f(F.struct(F.xxhash64("node", "bucket"), "node"))["node"].alias(name) for f, name in ((F.min, "center"), (F.max, "second")))
+        F.min(drawn)["node"].alias("center"), F.max(drawn)["node"].alias("second"),
+        F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("parts"),
     ).where("center != second")
-    shared = staged(banded.join(centers, "bucket"), "buckets")
+    shared = staged(banded.drop("n_shingles").join(centers, "bucket"), "buckets")
 
     stars = shared.select("node", F.explode(F.array("center", "second")).alias("other")).where("node != other")
     stars = stars.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
-    signatures = nodes.select("node", "signature")
-    close = staged(_similar(stars, signatures), "pairs")
-    members = close.select(F.col("a").alias("node")).unionAll(close.select("b")).distinct()
-    links = _confirmed(close, docs, members)
-    groups = connected_components(links)
-
-    across = staged(_similar(_across_components(shared, groups), signatures), "pairs")
-    members = across.select(F.col("a").alias("node")).unionAll(across.select("b")).distinct()
-    groups = connected_components(links.unionAll(_confirmed(across, docs, members)))
+    close = staged(_both_ends(stars, nodes, "signature").mapInPandas(_prune, "a long, b long"), "pairs")
+    links = staged(_both_ends(close, _texts_of(close, texts), "text").mapInPandas(_confirm, "a long, b long"), "links")
+    across = _links_across(shared, connected_components(links), nodes, texts)
+    groups = connected_components(links.unionAll(across))
 
     own = same.join(groups, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
     found = prints.select("doc_id", "n_shingles", "set_id").join(own, "set_id", "left")
@@ -169,29 +194,27 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
 
-def _similar(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
-    return _both_ends(pairs, signatures, "signature").mapInPandas(_prune, "a long, b long")
-
-
-def _confirmed(pairs: DataFrame, docs: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough; sets are made for their documents only."""
-    texts = docs.withColumnRenamed("doc_id", "node").join(members, "node", "left_semi")
-    sets = staged(texts.mapInPandas(_sets, "node long, set binary"), "sets")
-    return staged(_both_ends(pairs, sets, "set").mapInPandas(_confirm, "a long, b long"), "links")
+def _texts_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
 
 
-def _across_components(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a bucket but are in different components.
+def _links_across(shared: DataFrame, groups: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between nodes that share a bucket but are in different components.
 
-    Nodes of a bucket's largest component are only paired with the others.
+    A bucket's nodes are dealt over its parts by a hash, and each two parts make
+    one block.  The two nodes that all others were compared with stay out.
     """
-    placed = (shared.join(groups, "node", "left")
-              .select("bucket", "node", "center", "second", F.coalesce("component", "node").alias("component")))
-    sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-    mixed = (sizes.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("parts"))
-             .where("parts > 1").select("bucket", F.col("top.component").alias("largest")))
-    placed = staged(placed.join(mixed, "bucket"), "mixed")
-    other = placed.where("component != largest").select("bucket", F.col("node").alias("b"), F.col("component").alias("other"))
-    return (placed.join(other, "bucket")
-            .where("component != other and (component = largest or node > b) and node not in (center, second) and b not in (center, second)")
-            .select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct())
+    placed = (shared.where("node not in (center, second)").join(groups, "node", "left")
+              .select("bucket", "node", "parts", F.coalesce("component", "node").alias("component")))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+    part = F.pmod(F.xxhash64("node", F.lit(1)), "parts")
+    dealt = (placed.join(mixed, "bucket", "left_semi").join(nodes.select("node", "signature"), "node")
+             .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+             .select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                     "part", "node", "component", "signature"))
+    block = ["bucket", "low", "high"]
+    found = dealt.groupBy(*block).applyInPandas(_compare_block, "a long, b long, bucket long, low long, high long")
+    close = staged(found.groupBy("a", "b").agg(F.min(F.struct(*block)).alias("block")).select("a", "b", "block.*"), "pairs")
+    members = close.select(*(F.col(c).alias(c) for c in block), F.explode(F.array("a", "b")).alias("node")).distinct().join(texts, "node")
+    confirmed = close.groupBy(*block).cogroup(members.groupBy(*block)).applyInPandas(_confirm_block, "a long, b long")
+    return staged(confirmed, "links")
