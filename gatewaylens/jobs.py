@@ -287,6 +287,10 @@ def cost_per_thousand_tokens(spark, tables_dir):
     return rp.cost_per_thousand_tokens(_report_input(spark, tables_dir))
 
 
+def source_share_daily(spark, tables_dir):
+    return rp.source_share_daily(_clean(spark, tables_dir))
+
+
 def dashboard_reports(spark, tables_dir):
     return dashboard.dashboard_summary(_clean(spark, tables_dir))
 
@@ -325,6 +329,12 @@ def session_gaps(spark, tables_dir):
     return ss.session_gaps(_report_input(spark, tables_dir))
 
 
+def model_switches(spark, tables_dir):
+    """Over the stored and the recent requests together."""
+    recent = read_table(spark, tables_dir, "recent_requests")
+    return ss.model_switches(_clean(spark, tables_dir).unionByName(recent, allowMissingColumns=True))
+
+
 def session_token_split(spark, tables_dir):
     return ss.session_token_split(_rollup(spark, tables_dir))
 

@@ -7,7 +7,7 @@ bounds) are scalar subqueries computed once and planned inside the same query.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatewaylens.operators.measures import as_double, exact_cost, long_sum
@@ -200,3 +200,19 @@ def cost_per_thousand_tokens(r: DataFrame) -> DataFrame:
     return (agg.select("model", "date", "cost_usd", "total_tokens",
                        F.when(F.col("total_tokens") > 0, per_k).alias("cost_per_1k_tokens"))
             .orderBy("model", "date"))
+
+
+def source_share_daily(clean: DataFrame) -> DataFrame:
+    """Per record date, each client source's share of requests and of cost.
+
+    Takes rows before the source filter, so the safety bot counts.  Rows without
+    a date are left out; a day without cost gives shares of cost of 0.
+    """
+    per_source = (clean.where(F.col("date").isNotNull()).groupBy("date", "source")
+                  .agg(F.count(F.lit(1)).alias("requests"), exact_cost().alias("cost")))
+    day = Window.partitionBy("date")
+    cost, day_cost = as_double(F.col("cost")), as_double(F.sum("cost").over(day))
+    return per_source.select(
+        "date", "source", "requests", cost.alias("cost_usd"),
+        (F.col("requests") * F.lit(100.0) / F.sum("requests").over(day)).alias("request_pct"),
+        F.when(day_cost == 0, F.lit(0.0)).otherwise(cost * F.lit(100.0) / day_cost).alias("cost_pct"))

@@ -172,6 +172,25 @@ def session_requests(clean: DataFrame, start: DateLike = None, end: DateLike = N
     return counted.select(*CLEAN_COLUMN_NAMES, "session_requests")
 
 
+def model_switches(requests: DataFrame) -> DataFrame:
+    """Per user, how often a request uses another model than the one before it
+    in its session, to see whether clients fall back between models.
+
+    A session's requests are taken by ``start_time``, then ``request_id``, model
+    and user.  The empty session id, which mixes unrelated requests, and rows
+    without a start time are left out.  Every request but a session's first
+    counts as a follow-up of its own user.
+    """
+    order = ["start_time", "request_id", "model", "user"]
+    timed = (requests.where((F.col("session_id") != "") & F.col("start_time").isNotNull())
+             .select("session_id", *order, F.struct("model").alias("used")))
+    follow_ups = previous_in_group(timed, "session_id", order, "used", "before").where("before is not null")
+    counted = follow_ups.groupBy("user").agg(
+        F.count(F.lit(1)).alias("follow_ups"),
+        F.count_if(~F.col("model").eqNullSafe(F.col("before.model"))).alias("switches"))
+    return counted.withColumn("switch_pct", F.col("switches") * F.lit(100.0) / F.col("follow_ups"))
+
+
 # Idle-time buckets for session gaps, in seconds: (order, label, low, high);
 # a null high bound is open.  Negative gaps are overlapping requests.
 GAP_BUCKETS = (

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gatewaylens.session import run_dir
+
 HOT_KEY_SHARE = 1000
 DEFAULT_SALT_BUCKETS = 64
 
@@ -66,7 +68,9 @@ def previous_in_group(rows: DataFrame, key: str, order: list[str], value: str, o
     A window partitioned by ``key`` sends a whole group to one task.  Instead:
 
     1. rows are range-partitioned on ``(key, *order)``; a large group spans
-       several partitions, each holding a contiguous slice of it;
+       several partitions, each holding a contiguous slice of it.  The sliced
+       rows are stored in the shared folder, because the range bounds come from
+       a sample and a second shuffle could cut elsewhere;
     2. within a (key, partition) slice the previous value comes from a window,
        so no slice is larger than a range partition;
     3. each slice's last value is passed to the next slice of the same key
@@ -76,7 +80,10 @@ def previous_in_group(rows: DataFrame, key: str, order: list[str], value: str, o
     ``order`` must order rows within a key completely (add a unique column).
     """
     n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(n, key, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = rows.repartitionByRange(n, key, *order).withColumn("_slice", F.spark_partition_id())
+    path = run_dir(rows.sparkSession, "slices")
+    sliced.write.parquet(path)
+    ranged = rows.sparkSession.read.schema(sliced.schema).parquet(path)
     in_slice = Window.partitionBy(key, "_slice").orderBy(*order)
     with_prev = ranged.withColumn(out, F.lag(value).over(in_slice)) \
                       .withColumn("_first_in_slice", F.row_number().over(in_slice) == 1)

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLE_NAMES = ("usage_requests", "gateway_log_lines", "extract_runs", "source_rules")
+TABLE_NAMES = ("usage_requests", "recent_requests", "gateway_log_lines", "extract_runs", "source_rules")
 
 
 def duck(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

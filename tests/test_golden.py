@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gatewaylens.operators import clean as cl
@@ -146,3 +147,19 @@ def test_previous_in_group_spreads_a_hot_group(spark):
         expected[(r.k, r.t)] = last.get(r.k)
         last[r.k] = r.v
     assert got == expected
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_previous_in_group_does_not_depend_on_shuffle_reuse(spark, reuse):
+    from gatewaylens.operators.skew import previous_in_group
+    # Made-up rows: one group of 300,000, with a column that only the output needs.
+    df = spark.range(300_000).select(F.lit("one").alias("k"), F.xxhash64("id").alias("t"), "id", F.hash("id").alias("extra"))
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        out = previous_in_group(df, "k", ["t"], "t", "prev", partitions=8)
+        plain = df.withColumn("prev", F.lag("t").over(Window.partitionBy("k").orderBy("t")))
+        assert out.select(*plain.columns).exceptAll(plain).count() == 0
+        assert out.count() == 300_000
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
