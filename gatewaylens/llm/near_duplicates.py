@@ -15,6 +15,7 @@ confirmed on the full shingle sets of their texts.
 from __future__ import annotations
 
 import hashlib
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -85,6 +86,7 @@ def _fingerprints(batches):
         yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "signature", "bands"])
 
 
+@cache
 def least_matches(percent: int = PERCENT, missed: float = MISSED) -> list[int]:
     """After each batch of signature values, the fewest matches with which a pair may still be similar enough."""
     share = (np.arange(20_000) + 0.5) / 20_000
