@@ -4,8 +4,9 @@ Texts with the same set of word shingles are one node.  Nodes that agree on a
 band of their signatures share a bucket.  In each bucket every node is first
 compared with two of them, the same two in most buckets of a group.  What is then
 still in different components is compared across them, block by block: a node is
-sent once to each block of its bucket, not once per partner, and only pairs that
-may be similar leave the block.  No link between components is lost.
+sent once to each block of its bucket, not once per partner.  Two nodes that share
+several buckets are compared in that of their first common band, and only links
+leave a block as pairs.  No link between components is lost.
 
 A comparison reads two signatures in batches and stops as soon as the posterior
 probability of the wanted similarity falls below ``MISSED``.  The survivors are
@@ -60,12 +61,12 @@ def shingles(text: bytes | None) -> np.ndarray:
 
 
 def signature(found: np.ndarray) -> np.ndarray:
-    """The MinHash signature of a shingle set: 32-bit minima under fixed random functions."""
+    """The MinHash signature of a shingle set: 16-bit minima under fixed random functions."""
     least = np.full(BANDS * ROWS, np.iinfo(np.uint64).max)
     for at in range(0, len(found), HASHED_TOGETHER):
         part = found[at:at + HASHED_TOGETHER]
         least = np.minimum(least, (part[:, None] * _FACTORS + _OFFSETS).min(axis=0))
-    return (least >> np.uint64(32)).astype(np.uint64)
+    return least >> np.uint64(48)
 
 
 def _bands(values: np.ndarray) -> np.ndarray:
@@ -128,12 +129,16 @@ def _confirm(batches):
 
 
 def _compare_block(members: pd.DataFrame) -> pd.DataFrame:
-    """The pairs of a block that may be similar enough and lie in different components."""
-    members = members.sort_values("node", ignore_index=True)
+    """The nodes of a block that may have links to other components, each with its possible partners.
+
+    A pair is listed at one of its two nodes, in the block of its first common band.
+    """
     node, component, part = (members[c].to_numpy() for c in ("node", "component", "part"))
     values = np.frombuffer(b"".join(members["signature"]), "<u2").reshape(len(members), -1)
+    bands, band = values.reshape(len(members), BANDS, ROWS), members["band"].iat[0]
     one_part = members["low"].iat[0] == members["high"].iat[0]
-    least, found = least_matches(), []
+    least, partners = least_matches(), [node[:0]] * len(members)
+    involved = np.zeros(len(members), bool)
     for i in range(1, len(members)):
         wanted = component[:i] != component[i]
         left = np.flatnonzero(wanted if one_part else wanted & (part[:i] != part[i]))
@@ -144,14 +149,18 @@ def _compare_block(members: pd.DataFrame) -> pd.DataFrame:
             batch = slice(at * BATCH, (at + 1) * BATCH)
             matches = matches + (values[left, batch] == values[i, batch]).sum(axis=1)
             left, matches = left[matches >= needed], matches[matches >= needed]
-        found += [(node[i], node[j]) for j in left]
-    pairs = pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-    return pairs.assign(**{c: members[c].iat[0] for c in ("bucket", "low", "high")})
+        if len(left):
+            left = left[(bands[left] == bands[i]).all(axis=2).argmax(axis=1) == band]
+            partners[i] = node[left]
+            involved[left] = True
+            involved[i] |= len(left) > 0
+    return members[["bucket", "low", "high", "node"]].assign(partners=partners)[involved]
 
 
-def _confirm_block(pairs: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
-    sets = {node: shingles(text) for node, text in zip(texts["node"], texts["text"])}
-    return pairs.loc[[_alike(sets[a], sets[b]) for a, b in zip(pairs["a"], pairs["b"])], ["a", "b"]]
+def _confirm_block(members: pd.DataFrame) -> pd.DataFrame:
+    sets = {node: shingles(text) for node, text in zip(members["node"], members["text"])}
+    found = [(a, b) for a, partners in zip(members["node"], members["partners"]) for b in partners if _alike(sets[a], sets[b])]
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
 def _both_ends(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
@@ -175,7 +184,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     nodes = (prints.join(same.withColumnRenamed("set_id", "same_id"), (F.col("doc_id") == F.col("node")) & (F.col("set_id") == F.col("same_id")))
              .dropDuplicates(["node"]))
     texts = docs.withColumnRenamed("doc_id", "node").dropDuplicates(["node"])
-    banded = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
+    banded = nodes.select("node", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
     drawn = F.struct(F.xxhash64("node"), "node")
     centers = banded.groupBy("bucket").agg(
         F.min(drawn)["node"].alias("center"), F.max(drawn)["node"].alias("second"),
@@ -207,16 +216,13 @@ def _links_across(shared: DataFrame, groups: DataFrame, nodes: DataFrame, texts:
     one block.  The two nodes that all others were compared with stay out.
     """
     placed = (shared.where("node not in (center, second)").join(groups, "node", "left")
-              .select("bucket", "node", "parts", F.coalesce("component", "node").alias("component")))
+              .select("bucket", "band", "node", "parts", F.coalesce("component", "node").alias("component")))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
     part = F.pmod(F.xxhash64("node", F.lit(1)), "parts")
     dealt = (placed.join(mixed, "bucket", "left_semi").join(nodes.select("node", "signature"), "node")
              .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
              .select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-                     "part", "node", "component", "signature"))
+                     "band", "part", "node", "component", "signature"))
     block = ["bucket", "low", "high"]
-    found = dealt.groupBy(*block).applyInPandas(_compare_block, "a long, b long, bucket long, low long, high long")
-    close = staged(found.groupBy("a", "b").agg(F.min(F.struct(*block)).alias("block")).select("a", "b", "block.*"), "pairs")
-    members = close.select(*(F.col(c).alias(c) for c in block), F.explode(F.array("a", "b")).alias("node")).distinct().join(texts, "node")
-    confirmed = close.groupBy(*block).cogroup(members.groupBy(*block)).applyInPandas(_confirm_block, "a long, b long")
-    return staged(confirmed, "links")
+    close = staged(dealt.groupBy(*block).applyInPandas(_compare_block, "bucket long, low long, high long, node long, partners array<long>"), "close")
+    return staged(close.join(texts, "node").groupBy(*block).applyInPandas(_confirm_block, "a long, b long"), "links")
