@@ -11,6 +11,7 @@ and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from gatewaylens import session as sn
 from gatewaylens.operators import clean as cl
 from gatewaylens.operators import filters as fl
+from gatewaylens.operators import pseudonyms as ps
 from gatewaylens.operators import quality as qa
 from gatewaylens.operators import reports as rp
 from gatewaylens.operators import sessions as ss
@@ -287,6 +289,26 @@ def cost_per_thousand_tokens(spark, tables_dir):
     return rp.cost_per_thousand_tokens(_report_input(spark, tables_dir))
 
 
+def model_latency(spark, tables_dir):
+    return rp.model_latency(_report_input(spark, tables_dir))
+
+
+def user_spend_jumps(spark, tables_dir):
+    return rp.user_spend_jumps(_report_input(spark, tables_dir))
+
+
+def user_retention(spark, tables_dir):
+    return rp.user_retention(_report_input(spark, tables_dir))
+
+
+def anonymous_usage_export(spark, tables_dir, secret: bytes | None = None):
+    """Write the clean table under pseudonyms.  Without a ``secret`` a random one
+    is drawn, and no later export can be matched with this one."""
+    path = sn.run_dir(spark, "anonymous-usage")
+    ps.anonymous_usage(_clean(spark, tables_dir), secret or secrets.token_bytes(32)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def source_share_daily(spark, tables_dir):
     return rp.source_share_daily(_clean(spark, tables_dir))
 

@@ -216,3 +216,53 @@ def source_share_daily(clean: DataFrame) -> DataFrame:
         "date", "source", "requests", cost.alias("cost_usd"),
         (F.col("requests") * F.lit(100.0) / F.sum("requests").over(day)).alias("request_pct"),
         F.when(day_cost == 0, F.lit(0.0)).otherwise(cost * F.lit(100.0) / day_cost).alias("cost_pct"))
+
+
+def model_latency(r: DataFrame) -> DataFrame:
+    """Per model and cache hit: requests, and the median, 95th and 99th percentile and maximum of their duration.
+
+    A percentile is the smallest duration that occurs with at least that share
+    of the rows no larger.  Equal durations are counted first and then ranked
+    within each whole second, so no task holds all durations of a busy model.
+    """
+    group = ["model", "cache_hit"]
+    values = (r.where(F.col("duration_s").isNotNull())
+              .groupBy(*group, F.floor("duration_s").alias("second"), "duration_s").agg(F.count(F.lit(1)).alias("n")))
+    seconds = values.groupBy(*group, "second").agg(F.sum("n").alias("n"))
+    whole = Window.partitionBy(*group)
+    seconds = seconds.select(*group, "second", F.sum("n").over(whole).alias("requests"),
+                             (F.sum("n").over(whole.orderBy("second")) - F.col("n")).alias("before"))
+    within = Window.partitionBy(*group, "second").orderBy("duration_s")
+    ranked = (values.withColumn("so_far", F.sum("n").over(within)).join(seconds, [*group, "second"])
+              .withColumn("rank", F.col("before") + F.col("so_far")))
+    return ranked.groupBy(*group).agg(
+        F.max("requests").alias("requests"),
+        *(F.min(F.when(F.col("rank") * 100 >= F.col("requests") * p, F.col("duration_s"))).alias(f"p{p}_s") for p in (50, 95, 99)),
+        F.max("duration_s").alias("max_s"))
+
+
+def user_spend_jumps(r: DataFrame) -> DataFrame:
+    """Per user and record date: the cost, the daily average of the seven days before, and their ratio.
+
+    Days without requests count as zero.  The ratio is null where the average
+    is zero.  Rows without a date are left out.
+    """
+    daily = r.where(F.col("date").isNotNull()).groupBy("user", "date").agg(exact_cost().alias("cost"))
+    week_before = Window.partitionBy("user").orderBy(F.unix_date("date")).rangeBetween(-7, -1)
+    usual = as_double(F.sum("cost").over(week_before)) / F.lit(7.0)
+    return (daily.select("user", "date", as_double(F.col("cost")).alias("cost_usd"), usual.alias("usual_cost"))
+            .withColumn("ratio", F.try_divide("cost_usd", "usual_cost")))
+
+
+def user_retention(r: DataFrame) -> DataFrame:
+    """Of the users first seen in each week, how many were active in that and each later week.
+
+    Weeks start on Monday.  Rows without a date are left out.
+    """
+    active = r.where(F.col("date").isNotNull()).select("user", F.trunc("date", "week").alias("week")).distinct()
+    active = active.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user")))
+    weeks_after = F.floor(F.date_diff("week", "cohort_week") / 7)
+    counts = active.groupBy("cohort_week", weeks_after.alias("weeks_after")).agg(F.count(F.lit(1)).alias("users"))
+    started = F.max(F.when(F.col("weeks_after") == 0, F.col("users"))).over(Window.partitionBy("cohort_week"))
+    return (counts.withColumn("cohort_users", started)
+            .withColumn("retained_pct", F.col("users") * F.lit(100.0) / F.col("cohort_users")))

@@ -18,6 +18,7 @@ OPERATOR_QUERIES = [
     "stray_records", "duplicate_requests", "validate_clean_table", "ingest_gaps",
     "hourly_usage", "cost_by_user_model", "cache_savings", "session_duration", "late_arrivals", "session_gaps",
     "active_users_daily", "cost_per_thousand_tokens", "source_share_daily", "model_switches",
+    "model_latency", "user_spend_jumps", "user_retention",
 ]
 SOURCE_QUERIES = ["partition_by_day", "sink_clean", "scan_clean_range"]
 ORDERED = {"record_listing", "model_usage", "daily_cost", "requests_by_source", "top_users_by_spend",
