@@ -1,10 +1,11 @@
 """Finding licence notices in texts with a positional index of rare words.
 
-Every licence template is stored as the places of its words.  A text is looked
-up by the licence words it holds that are rarest in the corpus: each place of
-such a word, less the word's place in a template, says where the template would
-start.  Where several rare words agree on a start, the template's words are
-compared there, and its key phrase must stand in full.
+Every licence template is stored as the places of those of its words that are
+rarest in the corpus, enough of them that some are in place in every text that
+matches.  Each place of such a word in a text, less the word's place in the
+template, says where the template would start.  Where several rare words agree on
+a start, the template's words are compared there, and its key phrase must stand
+in full.
 """
 
 from __future__ import annotations
@@ -50,7 +51,6 @@ TEMPLATES = [
              "this source code form is subject to the terms of the mozilla public license v 2 0"),
     Template("cc-by-nc", "cc by nc", "licensed under cc by nc 4 0"),
 ]
-RARE_WORDS = 12       # looked up per text
 LEAST_AGREEING = 2    # rare words that must point to the same start
 LEAST_SCORE = 0.7     # share of a template's words found in their places
 
@@ -78,25 +78,30 @@ def _phrase_places(words: list[bytes], phrase: list[bytes], rare: int) -> list[i
 
 
 class LicenceIndex:
-    """Postings of template words, weighted by how rare the words are in the corpus."""
+    """Postings of each template's rarest words.
+
+    A match may miss some of a template's words.  As many words as that, and
+    ``LEAST_AGREEING`` more, have postings, so every match is found.
+    """
 
     def __init__(self, templates: list[Template], texts_with: dict[bytes, int], texts: int):
         self.templates = [(t.label, t.key_phrase.encode().split(), t.words.encode().split()) for t in templates]
+        self.idf = {w: math.log((1 + texts) / (1 + texts_with.get(w, 0))) for _, _, words in self.templates for w in words}
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for n, (_, _, words) in enumerate(self.templates):
+            missed = sum((len(words) - m) / len(words) >= LEAST_SCORE for m in range(1, len(words)))
+            rare = set(sorted(set(words), key=lambda w: (-self.idf[w], w))[:missed + LEAST_AGREEING])
             for at, word in enumerate(words):
-                self.postings[word].append((n, at))
-        self.idf = {w: math.log((1 + texts) / (1 + texts_with.get(w, 0))) for w in self.postings}
+                if word in rare:
+                    self.postings[word].append((n, at))
 
     def matches(self, words: list[bytes]) -> dict[str, float]:
         """The labels of templates that stand in a text, each with its best score."""
-        held = self.postings.keys() & set(words)
-        if len(held) < LEAST_AGREEING:
+        if len(self.postings.keys() & set(words)) < LEAST_AGREEING:
             return {}
-        rare = set(sorted(held, key=lambda w: (-self.idf[w], w))[:RARE_WORDS])
         starts: Counter[tuple[int, int]] = Counter()
         for at, word in enumerate(words):
-            if word in rare:
+            if word in self.postings:
                 starts.update((n, at - place) for n, place in self.postings[word])
         best: dict[str, float] = {}
         for (n, start), agreeing in starts.items():

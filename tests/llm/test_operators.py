@@ -142,6 +142,13 @@ def test_licenses(spark):
     assert found[2].labels == "" and found[3].labels == "gpl-3" and found[900].n_words == 0
 
 
+def test_licenses_side_by_side(spark):
+    notices = [t.words for t in licenses.TEMPLATES]
+    texts = [(1, " ".join(notices)), (2, f"{notices[0]} {notices[3]}")] + [(10 + i, words(i, 40)) for i in range(20)]
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(documents(spark, texts)).collect()}
+    assert found[1] == "apache-2,bsd,cc-by-nc,gpl,gpl-3,mit,mpl-2" and found[2] == "gpl-3,mit"
+
+
 def test_nearest(spark):
     draw = np.random.default_rng(2)
     data = [(i, draw.normal(size=8).astype("f4").tolist()) for i in range(900)] + [(1000 + i, [0.5] * 8) for i in range(40)]
