@@ -2,9 +2,10 @@
 
 Centroids are fitted on a bounded sample; each vector is put in the list of its
 closest centroid and, near a boundary, in those of the next ones too.  A query
-finds close centroids by walking a neighbour graph in memory and reads only the
-lists whose distance is within a ratio of the best.  Lists are dealt in blocks
-of bounded size, so one that many vectors share is searched by many tasks.
+finds close centroids by walking a neighbour graph in memory.  It reads the lists
+that surely hold enough candidates, closest first, and those whose distance is
+within a ratio of the last of these.  Lists are dealt in blocks of bounded size,
+so one that many vectors share is searched by many tasks.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ LIST_SIZE = 200         # wanted vectors per list
 MOST_LISTS = 4_096
 COPIES = 4              # lists a vector may be in
 COPIED_WITHIN = 1.10    # distance to a further centroid, relative to the closest
-READ_LISTS = 24         # lists a query reads at most
+READ_LISTS = 24         # lists a query reads at most, unless they hold too few candidates
 READ_WITHIN = 1.35
 GRAPH_LINKS = 24
 BLOCK = 2_000           # vectors of one list that are searched by one task
@@ -95,19 +96,52 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, np.float32) for v in vectors])
 
 
-def _lists_of(graph, most: int, within: float, key: str):
-    """Place vectors in the lists whose centroid is within a ratio of the closest one's distance."""
+def _posted(graph):
+    """Place vectors in the closest list, their own, and in those whose centroid is hardly further."""
     def place(batches):
         for batch in batches:
             for at in range(0, len(batch), 1024):
                 part = batch.iloc[at:at + 1024]
-                lists, dist = graph.value.search(_lifted(_matrix(part["vector"]), graph.value.longest), most)
-                row, column = np.nonzero(np.isfinite(dist) & (dist <= dist[:, :1] * within + 1e-6))
-                yield pd.DataFrame({"list": lists[row, column], key: part[key].to_numpy()[row], "vector": part["vector"].to_numpy()[row]})
+                lists, dist = graph.value.search(_lifted(_matrix(part["vector"]), graph.value.longest), COPIES)
+                row, column = np.nonzero(np.isfinite(dist) & (dist <= dist[:, :1] * COPIED_WITHIN + 1e-6))
+                yield pd.DataFrame({"list": lists[row, column], "vec_id": part["vec_id"].to_numpy()[row],
+                                    "vector": part["vector"].to_numpy()[row], "own": column == 0})
 
     return place
 
 
+def _to_read(dist: np.ndarray, own: np.ndarray, k: int) -> np.ndarray:
+    """Which lists queries read, given each list's distance, closest first, and how many vectors have it as their own."""
+    needed = np.isfinite(dist) & (np.cumsum(own, axis=1) - own <= k)  # one of the vectors may be the query
+    reach = np.where(needed, dist, 0.0).max(axis=1, keepdims=True)
+    near = np.isfinite(dist) & (dist <= reach * READ_WITHIN + 1e-6)
+    near[:, READ_LISTS:] = False
+    return needed | near
+
+
+def _asked(graph, own: np.ndarray, k: int):
+    """Send queries to the lists they read."""
+    def ask(batches):
+        for batch in batches:
+            for at in range(0, len(batch), 1024):
+                part = batch.iloc[at:at + 1024]
+                vectors = _lifted(_matrix(part["vector"]), graph.value.longest)
+                lists, dist = graph.value.search(vectors, READ_LISTS)
+                held = np.where(np.isfinite(dist), own[lists], 0)
+                few = held.sum(axis=1) <= k
+                found = [(np.flatnonzero(~few), lists[~few], dist[~few], held[~few])]
+                if few.any():  # look at all lists, those that are no vector's own last
+                    dist = np.where(own > 0, np.sqrt(_distances(vectors[few], graph.value.centers)), np.inf)
+                    lists = np.argsort(dist, axis=1, kind="stable")
+                    found.append((np.flatnonzero(few), lists, np.take_along_axis(dist, lists, axis=1), own[lists]))
+                for rows, lists, dist, held in found:
+                    row, column = np.nonzero(_to_read(dist, held, k))
+                    yield pd.DataFrame({"list": lists[row, column], "query_id": part["query_id"].to_numpy()[rows[row]],
+                                        "vector": part["vector"].to_numpy()[rows[row]]})
+
+    return ask
+
+
 def _best(k: int):
     def best(key, queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         """The block's ``k`` nearest vectors of each query."""
@@ -154,12 +188,14 @@ def nearest_neighbors(vectors: DataFrame, every: int = 20, k: int = 20) -> DataF
     lists = int(np.clip(widths.rows // LIST_SIZE, 1, min(MOST_LISTS, len(sample))))
     graph = spark.sparkContext.broadcast(CentroidGraph(fit_centroids(sample, lists), widths.longest))
 
-    posted = staged(sound.mapInPandas(_lists_of(graph, COPIES, COPIED_WITHIN, "vec_id"), "list long, vec_id long, vector array<float>"), "postings")
-    sizes = posted.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))  # one row per list
-    sizes = spark.createDataFrame(sizes.collect() or [], "list long, blocks long")
-    dealt = posted.join(F.broadcast(sizes), "list").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")).drop("blocks")
+    posted = staged(sound.mapInPandas(_posted(graph), "list long, vec_id long, vector array<float>, own boolean"), "postings")
+    counts = posted.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count_if("own").alias("own")).collect()  # one row per list
+    sizes = spark.createDataFrame([(r.list, r.blocks) for r in counts], "list long, blocks long")
+    own = np.zeros(lists, np.int64)
+    own[[r.list for r in counts]] = [r.own for r in counts]
+    dealt = posted.drop("own").join(F.broadcast(sizes), "list").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")).drop("blocks")
     asked = sound.where(F.col("vec_id") % every == 0).withColumnRenamed("vec_id", "query_id")
-    asked = asked.mapInPandas(_lists_of(graph, READ_LISTS, READ_WITHIN, "query_id"), "list long, query_id long, vector array<float>")
+    asked = asked.mapInPandas(_asked(graph, own, k), "list long, query_id long, vector array<float>")
     asked = asked.join(F.broadcast(sizes), "list").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
 
     found = asked.groupBy("list", "block").cogroup(dealt.groupBy("list", "block")).applyInPandas(_best(k), "query_id long, vec_id long, score double")

@@ -164,6 +164,15 @@ def test_nearest(spark):
     assert hits >= 0.9 * total and len(got) == total
 
 
+def test_nearest_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LIST_SIZE", 10)  # so that most groups get a list of their own
+    draw = np.random.default_rng(4)
+    data = (np.repeat(np.eye(40), 10, axis=0) + draw.normal(size=(400, 40)) / 1000).astype("f4")
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<float>")
+    found = Counter(r.query_id for r in nearest.nearest_neighbors(vectors).collect())
+    assert found == {i: 20 for i in range(0, 400, 20)}
+
+
 def test_leaks(spark):
     items = [(1, words(70, 40, 9000)), (2, words(71, 40, 9000)), (3, None), (None, "x")]
     edited = [w if n % 9 else "changed" for n, w in enumerate(items[1][1].split())]
