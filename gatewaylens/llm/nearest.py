@@ -29,11 +29,17 @@ BLOCK = 2_000           # vectors of one list that are searched by one task
 
 
 def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
-    """Vectors with one more component that makes all equally long, so that closest means largest inner product."""
+    """Stored vectors with one more component that makes all equally long."""
     rest = np.sqrt(np.maximum(0.0, longest ** 2 - (vectors ** 2).sum(axis=1)))
     return np.hstack([vectors, rest[:, None]]).astype(np.float32)
 
 
+def _sought(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """Queries as long as the stored vectors, with 0 in the added component: closest then means largest inner product."""
+    length = np.sqrt((vectors.astype(float) ** 2).sum(axis=1, keepdims=True))
+    return np.hstack([vectors * (longest / length), np.zeros((len(vectors), 1))]).astype(np.float32)
+
+
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum(0.0, (a ** 2).sum(axis=1)[:, None] - 2 * a @ b.T + (b ** 2).sum(axis=1))
 
@@ -125,7 +131,7 @@ def _asked(graph, own: np.ndarray, k: int):
         for batch in batches:
             for at in range(0, len(batch), 1024):
                 part = batch.iloc[at:at + 1024]
-                vectors = _lifted(_matrix(part["vector"]), graph.value.longest)
+                vectors = _sought(_matrix(part["vector"]), graph.value.longest)
                 lists, dist = graph.value.search(vectors, READ_LISTS)
                 held = np.where(np.isfinite(dist), own[lists], 0)
                 few = held.sum(axis=1) <= k

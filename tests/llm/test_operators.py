@@ -173,6 +173,17 @@ def test_nearest_small_groups(spark, monkeypatch):
     assert found == {i: 20 for i in range(0, 400, 20)}
 
 
+def test_nearest_uneven_lengths(spark):
+    draw = np.random.default_rng(6)
+    data = draw.normal(size=(8000, 8)) * np.exp(draw.normal(size=(8000, 1)) / 2)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<float>")
+    got = {(r.query_id, r.vec_id) for r in nearest.nearest_neighbors(vectors).collect()}
+    scores = data[::20] @ data.T
+    scores[np.arange(400), np.arange(0, 8000, 20)] = -np.inf
+    best = {(20 * q, int(i)) for q, row in enumerate(scores) for i in np.argsort(-row)[:20]}
+    assert len(got & best) >= 0.95 * len(best)
+
+
 def test_leaks(spark):
     items = [(1, words(70, 40, 9000)), (2, words(71, 40, 9000)), (3, None), (None, "x")]
     edited = [w if n % 9 else "changed" for n, w in enumerate(items[1][1].split())]
