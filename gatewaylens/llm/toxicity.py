@@ -21,8 +21,7 @@ from gatewaylens.llm.licenses import text_words
 
 BITS = 22
 STEM = 4
-MOST_ROWS = 16_384      # labelled texts a model is fitted on at most
-LONGEST_FITTED = 3_000  # features of a text used in fitting; scoring uses all
+MOST_ROWS = 16_384  # labelled texts a model is fitted on at most, each with all its features
 ROUNDS = 3
 REJECTED_FROM = 0.3
 
@@ -92,13 +91,12 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> tup
     def extract(batches):
         for batch in batches:
             found = [np.unique(features(t)) for t in batch["text"]]
-            found = [x[np.argsort(x * 2654435761 % (1 << 32))[:LONGEST_FITTED]] if len(x) > LONGEST_FITTED else x for x in found]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"],
                                 "at": [x.astype("<u4").tobytes() for x in found]})
 
     def learn(batches):
         rows = sorted((zlib.crc32(str(i).encode()), i, at, y) for b in batches for i, at, y in zip(b["doc_id"], b["at"], b["toxic"]))
-        at, weights, bias = fit([(np.frombuffer(at, "<u4").astype(np.int64), y) for _, _, at, y in rows])
+        at, weights, bias = fit([(np.frombuffer(at, "<u4"), y) for _, _, at, y in rows])
         yield pd.DataFrame({"at": [at.astype("<u4").tobytes()], "weights": [weights.astype("<f4").tobytes()], "bias": [bias]})
 
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")

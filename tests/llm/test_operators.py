@@ -65,6 +65,15 @@ def test_toxicity(spark):
     assert sum(r.predicted == (r.doc_id % 3 == 0) for r in tested) >= 0.95 * len(tested)
 
 
+def test_toxicity_fits_whole_texts(spark):
+    marks = [f"vile{n}" for n in range(12)]
+    texts = [(i, " ".join([words(i, 1500, 9000), *(marks if i % 2 else [])])) for i in range(60)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int")
+    kept, weights, _ = toxicity.train(documents(spark, texts), labels)
+    weight = dict(zip(kept.tolist(), weights))
+    assert all(weight.get(int(toxicity.features(m.encode())[0]), 0) > 0 for m in marks)
+
+
 def test_near_duplicates(spark):
     base = words(3, 200).split()
     texts = [(i, " ".join(w if n not in (i, 3 * i) else f"edit{i}" for n, w in enumerate(base))) for i in range(40)]
