@@ -51,12 +51,13 @@ class TokenTotals:
 
         Batches are committed in ascending order; the last one may be repeated.
         Of several changes to a document in one batch the last by ``seq`` holds
-        (by count where there is no such column); changes without a document id
-        are left out.
+        (by count where there is no such column).  Changes without a document id
+        are new documents each, which nothing revises or deletes later.
         """
         order: list[Column] = [F.desc("seq")] if "seq" in changes.columns else []
-        last = Window.partitionBy(*KEY).orderBy(*order, F.desc("deleted"), F.desc("tokens"), "source", "lang")
-        new = (changes.where("doc_id is not null").withColumn("nth", F.row_number().over(last)).where("nth = 1")
+        last = Window.partitionBy(*KEY, "unnamed").orderBy(*order, F.desc("deleted"), F.desc("tokens"), "source", "lang")
+        unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+        new = (changes.withColumn("unnamed", unnamed).withColumn("nth", F.row_number().over(last)).where("nth = 1")
                .select(*KEY, "source", "lang", F.coalesce("tokens", F.lit(0)).cast("long").alias("tokens"), "deleted"))
         self._write(new, "documents", batch_id)
         stored = self._stored("documents", STATE)

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gatewaylens.llm import archives, decontamination, licenses, near_duplicates, nearest, packing, repeats, secrets, toxicity
 from gatewaylens.llm.token_counts import TokenTotals, count_tokens
@@ -127,7 +128,6 @@ def test_secrets(spark):
     assert found[1].spans.startswith("assign:2:21,access:23:43") and found[2].spans == "" and found[3].spans == "entropy:4:24"
     assert (found[4].n_hex, found[900].spans) == (1, "")
     clean = secrets.find_secrets(documents(spark, texts)).selectExpr("doc_id", "text", "secrets")
-    from pyspark.sql import functions as F
     text = {r.doc_id: r.t for r in clean.select("doc_id", secrets.redact(F.col("text"), F.col("secrets")).alias("t")).collect()}
     assert text[1] == "é [redacted]' [redacted]" and text[900] is None and text[903] == "é ß 日本"
 
@@ -143,6 +143,15 @@ def test_token_totals(spark, scratch):
         assert set(rows(totals.totals())) == {("s", "en", "v1", 1, 7), (None, "en", "v1", 1, 0)}
 
 
+def test_token_totals_without_ids(spark, scratch):
+    docs = spark.createDataFrame([(None, "a", "s", "en"), (None, "a", "s", "en"), (1, "a", "s", "en")], "doc_id long, text string, source string, lang string")
+    totals = TokenTotals(spark, scratch)
+    counted = count_tokens(docs, tokenizer_path(), "v1").withColumn("tokens", F.lit(5).cast("long"))
+    for batch in (1, 2, 2):
+        totals.commit(counted if batch == 1 else counted.where("doc_id = 1"), batch)
+    assert rows(totals.totals()) == [("s", "en", "v1", 3, 15)]
+
+
 def test_licenses(spark):
     texts = [(1, "Released under the MIT License. Under the MIT license"), (2, "The MIT campus, under licence"),
              (3, "x licensed under the GNU General Public License, version 3!")] + ODD
