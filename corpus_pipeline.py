@@ -37,9 +37,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold most of a benchmark item, edited or not."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold most of a benchmark item, edited or not.
+
+    Texts are told apart by a hash of their own, so rows without an id are searched too.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = decontamination.find_leaks(texts, read_table(spark, tables_dir, "benchmark"))
+    leaked = leaks.select(F.col("doc_id").alias("leaked_text")).distinct()
+    return docs.join(leaked, F.xxhash64(docs["text"]) == leaked["leaked_text"], "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

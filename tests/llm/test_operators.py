@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from gatewaylens.llm import archives, decontamination, licenses, near_duplicates, nearest, packing, repeats, secrets, toxicity
 from gatewaylens.llm.token_counts import TokenTotals, count_tokens
 from gatewaylens.llm.tokens import tokenizer_path
@@ -211,6 +212,13 @@ def test_leaks(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 2)}
 
 
+def test_leaks_without_ids(spark, scratch):
+    item = words(70, 40, 9000)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = documents(spark, [(None, f"{words(5, 50)} {item}"), (None, words(6, 50)), (1, f"{item} end"), (2, words(7, 50)), (3, None)])
+    assert {r.text for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch).collect()} == {words(6, 50), words(7, 50), None}
+
+
 @pytest.mark.parametrize("operator", [
     repeats.remove_repeats, near_duplicates.similar_documents, secrets.secret_report, licenses.scan_licenses,
     lambda docs: packing.pack_documents(docs, tokenizer_path())])
