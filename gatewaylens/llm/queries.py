@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gatewaylens.llm import (
-    archives, decontamination, licenses, near_duplicates, nearest, packing, repeats, secrets, toxicity,
+    alignment, archives, decontamination, licenses, lines, near_duplicates, nearest, packing, repeats, secrets, toxicity,
 )
 from gatewaylens.llm.tokens import tokenizer_path
 from gatewaylens.session import run_dir
@@ -57,3 +57,14 @@ def nearest_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the 400-byte strings that occur more than once."""
     return repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+
+
+def drop_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the long lines that at least five of them share."""
+    return lines.line_report(read_table(spark, tables_dir, "documents"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and a sentence-piece model line up in each document."""
+    return alignment.alignment_report(read_table(spark, tables_dir, "documents"),
+                                      tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
