@@ -69,8 +69,13 @@ def sigmoid(x: float) -> float:
 
 
 def fit(texts: Iterable[tuple[np.ndarray, int]]) -> tuple[np.ndarray, np.ndarray, float]:
-    """The non-zero weights of a model, as (features, weights, bias)."""
+    """The non-zero weights of a model, as (features, weights, bias).
+
+    With nothing to learn from, the model calls nothing toxic.
+    """
     model, texts = FollowTheRegularizedLeader(), list(texts)
+    if not texts:
+        return np.zeros(0, np.int64), np.zeros(0), -np.inf
     for _ in range(ROUNDS):
         for at, label in texts:
             model.learn(at, label)
@@ -134,7 +139,10 @@ def held_out(doc_id: str = "doc_id"):
 
 
 def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score every text with a model fitted on the labelled documents that are not held out."""
+    """Score every text with a model fitted on the labelled documents that are not held out.
+
+    Without any such document all scores are 0.  Repeated rows are scored one by one.
+    """
     score = toxicity_score(docs.sparkSession, train(docs, labels.where(~held_out())))
     scored = docs.select("doc_id", score(F.col("text")).alias("score"))
     return scored.select("doc_id", held_out().alias("held_out"), "score",
