@@ -18,10 +18,15 @@ from gatewaylens.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that a classifier, trained on the labelled ones, finds toxic."""
+    """Drop documents that a classifier, trained on the labelled ones, finds toxic.
+
+    Texts of white space only, empty and null ones stay, and so does everything
+    where no document has a label.
+    """
     labels = read_table(spark, tables_dir, "labels").where(~toxicity.held_out())
     score = toxicity.toxicity_score(spark, toxicity.train(docs, labels))
-    return docs.where(score(F.col("text")) < toxicity.REJECTED_FROM)
+    written = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    return docs.where(~written | (score(F.col("text")) < toxicity.REJECTED_FROM))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
