@@ -7,8 +7,8 @@ groups.  The product of the group incidences then links all tokens that share a
 group.  All matrices are compressed rows in numpy arrays, multiplied row by row.
 
 Neither tokenizer joins a word with the space after it, so texts are cut at single
-spaces, each distinct piece is tokenized and aligned once, and a last product adds
-the pieces up to documents.
+spaces, a worker tokenizes and aligns each distinct piece once, and a last product
+adds the pieces up to documents.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import os
 import re
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import batched, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,13 @@ from pyspark.sql import functions as F
 
 from gatewaylens.llm.staging import staged
 
-TEXT_TOGETHER = 6_000_000   # characters aligned at a time, unless one text alone is longer
+TEXT_TOGETHER = 3_000_000   # characters aligned at a time, unless one text alone is longer
+LEARNED_TOGETHER = 20_000   # new pieces tokenized at a time
+JOINED = 500                # of them in one string
+KNOWN_PIECES = 500_000      # remembered by a worker before it starts afresh
 FREQUENT_PAIRS = 500_000    # at most so many of the most frequent pairs are broadcast with their counts
 
+_FACTS = ["n_a", "n_b", "n_groups", "n_overlaps", "inexact"]  # kept of each piece
 _ODD_SPACE = re.compile(r" (?=\s|$)|\s(?= )")
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
@@ -60,6 +65,11 @@ class Rows:
     def transposed(self) -> Rows:
         return Rows.of(self.columns, self.row, self.width, len(self.starts) - 1, self.values)
 
+    def above(self, other: Rows) -> Rows:
+        """The rows of this matrix and below them those of the other."""
+        return Rows(np.append(self.starts, other.starts[1:] + self.starts[-1]), np.append(self.columns, other.columns),
+                    np.append(self.values, other.values), self.width)
+
     def times(self, other: Rows) -> Rows:
         """The product: each entry of a row adds that many times the other's row of its column."""
         sizes = np.diff(other.starts)[self.columns]
@@ -108,36 +118,47 @@ class Aligner:
         self.b = sentencepiece.SentencePieceProcessor(model_file=path_b)
         self.bytes_a, self.bytes_b = byte_tokens(path_a), piece_tokens(self.b)
         self.sizes_a, self.sizes_b = (np.array([len(t) for t in each]) for each in (self.bytes_a, self.bytes_b))
-
-    def _encode(self, distinct: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
-        """Token ids of each piece with its space, and whether both give back its bytes; if not, it has none."""
-        wanted = [b" " + p.encode() for p in distinct]
-        a = [e.ids for e in self.a.encode_batch_fast([" " + p for p in distinct], add_special_tokens=False)]
-        b = self.b.encode(distinct, num_threads=1)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.shown: list[str] = []
+        self.facts = np.zeros((0, len(_FACTS)), np.int64)
+        self.links = Rows(np.zeros(1, np.int64), *np.zeros((2, 0), np.int64), len(self.bytes_a) * len(self.bytes_b))
+
+    def _encode_joined(self, distinct: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids (a) of all pieces, one after the other, and where the ids of each piece end.
+
+        Pieces are joined again by single spaces wherever that keeps them apart.
+        """
+        odd = [p[0].isspace() or p[-1].isspace() for p in distinct]
+        cuts = [i for i in range(len(distinct)) if i % JOINED == 0 or odd[i] or odd[i - 1]]
+        joined = [" " + " ".join(distinct[i:j]) for i, j in zip(cuts, [*cuts[1:], len(distinct)])]
+        ids = np.concatenate([np.array(e.ids, np.int64) for e in self.a.encode_batch_fast(joined, add_special_tokens=False)])
+        ends = np.cumsum([len(p.encode()) + 1 for p in distinct])
+        return ids, np.searchsorted(np.cumsum(self.sizes_a[ids]), ends) + 1
+
+    def _encode(self, distinct: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids and their number per piece, for both tokenizers, and which pieces both give back exactly.
+
+        The others have no tokens.
+        """
+        text = b"".join([b" " + p.encode() for p in distinct])
+        a, ends_a = self._encode_joined(distinct)
+        encoded = self.b.encode(distinct, num_threads=1)
+        n_a, n_b = np.diff(ends_a, prepend=0), np.fromiter(map(len, encoded), np.int64, len(distinct))
+        b = np.fromiter(chain.from_iterable(encoded), np.int64, n_b.sum())
         exact = np.ones(len(distinct), bool)
-        for encoded, known in ((a, self.bytes_a), (b, self.bytes_b)):
-            exact &= np.fromiter((b"".join([known[i] for i in ids]) == w for ids, w in zip(encoded, wanted)), bool, len(wanted))
-        for i in np.flatnonzero(~exact):
-            a[i] = b[i] = []
-        return a, b, exact
-
-    def align(self, texts: list[str | None]) -> pa.RecordBatch:
-        """Counts, a digest of the groups and the linked id pairs of each text."""
-        split = [pieces(t) if t else [] for t in texts]
-        sizes = np.array([len(s) for s in split], np.int64)
-        known: dict[str, int] = {}
-        code = np.array([known.setdefault(p, len(known)) for s in split for p in s], np.int64)
-        distinct = list(known)
-        ids_a, ids_b, exact = self._encode(distinct)
-        owner = np.repeat(np.arange(len(texts)), sizes)
-        lost = np.zeros(len(texts), bool)
-        lost[owner[~exact[code]]] = True
-        code, owner = code[~lost[owner]], owner[~lost[owner]]
-
-        n_a, n_b = (np.array([len(i) for i in ids], np.int64) for ids in (ids_a, ids_b))
-        a, b = (np.array([i for each in ids for i in each], np.int64) for ids in (ids_a, ids_b))
-        ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
-        overlaps = _covered(ends_a).times(_covered(ends_b).transposed())
+        for known, ids, n in ((self.bytes_a, a.tolist(), n_a), (self.bytes_b, b.tolist(), n_b)):
+            if b"".join([known[i] for i in ids]) != text:
+                ends = np.cumsum(n).tolist()
+                exact &= [b"".join([known[i] for i in ids[x:y]]) == b" " + p.encode() for p, x, y in zip(distinct, [0, *ends], ends)]
+        return a[np.repeat(exact, n_a)], n_a * exact, b[np.repeat(exact, n_b)], n_b * exact, exact
+
+    def _learn(self, distinct: list[str]) -> None:
+        """Align new pieces and remember what came out."""
+        a, n_a, b, n_b, exact = self._encode(distinct)
+        overlaps = _covered(np.cumsum(self.sizes_a[a])).times(_covered(np.cumsum(self.sizes_b[b])).transposed())
         group_a, group_b = _groups(overlaps)
         n_groups = int(group_a[-1]) + 1 if len(group_a) else 0
 
@@ -148,21 +169,38 @@ class Aligner:
         shared = (Rows.of(held, group_a, len(key), n_groups)
                   .times(Rows.of(group_b, b, n_groups, width)))
         pair = key[shared.row] % len(self.bytes_a) * width + shared.columns
-        links = Rows.of(key[shared.row] // len(self.bytes_a), pair, len(distinct), len(self.bytes_a) * width, shared.values)
-        found = Rows.of(owner, code, len(texts), len(distinct)).times(links)
+        links = Rows.of(key[shared.row] // len(self.bytes_a), pair, len(distinct), self.links.width, shared.values)
 
         first = np.flatnonzero(np.append(True, np.diff(group_a) > 0)[:len(a)])
-        per_piece = {"n_a": n_a, "n_b": n_b, "n_groups": np.bincount(piece_a[first], minlength=len(distinct)),
-                     "n_overlaps": np.bincount(piece_a[overlaps.row], minlength=len(distinct))}
-        counts = {name: np.bincount(owner, n[code], len(texts)).astype(np.int64) for name, n in per_piece.items()}
+        groups = np.bincount(piece_a[first], minlength=len(distinct))
+        crossing = np.bincount(piece_a[overlaps.row], minlength=len(distinct))
+        self.facts = np.concatenate([self.facts, np.stack([n_a, n_b, groups, crossing, ~exact], axis=1)])
+        self.links = self.links.above(links)
+        self.shown += _shown(a, b, group_a, group_b, first, groups)
+
+    def align(self, texts: list[str | None]) -> pa.RecordBatch:
+        """Counts, a digest of the groups and the linked id pairs of each text."""
+        if len(self.known) > KNOWN_PIECES:
+            self._forget()
+        known, split = self.known, [pieces(t) if t else [] for t in texts]
+        before = len(known)
+        code = np.array([known.setdefault(p, len(known)) for s in split for p in s], np.int64)
+        for new in batched(islice(known, before, None), LEARNED_TOGETHER):
+            self._learn(list(new))
+        owner = np.repeat(np.arange(len(texts)), [len(s) for s in split])
+        lost = np.zeros(len(texts), bool)
+        lost[owner[self.facts[code, -1] > 0]] = True
+        code, owner = code[~lost[owner]], owner[~lost[owner]]
+
+        found = Rows.of(owner, code, len(texts), len(known)).times(self.links)
         total = np.append(0, np.cumsum(found.values))
-        shown = _shown(a, b, group_a, group_b, first, per_piece["n_groups"])
         ends = np.searchsorted(owner, np.arange(len(texts) + 1))
-        digests = [hashlib.sha256(";".join([shown[c] for c in code[x:y].tolist()]).encode()).hexdigest() if y > x else ""
+        digests = [hashlib.sha256(";".join([self.shown[c] for c in code[x:y].tolist()]).encode()).hexdigest() if y > x else ""
                    for x, y in zip(ends[:-1].tolist(), ends[1:].tolist())]
         pairs = pa.StructArray.from_arrays([pa.array(found.columns, pa.int32()), pa.array(found.values, pa.int64())], ["pair", "links"])
         return pa.RecordBatch.from_pydict({
-            **counts, "n_links": total[found.starts[1:]] - total[found.starts[:-1]], "groups_sha256": digests,
+            **{name: np.bincount(owner, self.facts[code, i], len(texts)).astype(np.int64) for i, name in enumerate(_FACTS[:-1])},
+            "n_links": total[found.starts[1:]] - total[found.starts[:-1]], "groups_sha256": digests,
             "pairs": pa.ListArray.from_arrays(pa.array(found.starts, pa.int32()), pairs)})
 
 
@@ -196,9 +234,6 @@ def _aligner(path_a: str, path_b: str) -> Aligner:
     return Aligner(path_a, path_b)
 
 
-_COUNTS = ["n_a", "n_b", "n_groups", "n_overlaps", "n_links"]
-
-
 def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     """Align the tokens of each document under two tokenizers.
 
