@@ -22,6 +22,9 @@ PATTERNS = {
 }
 ASSIGNED_AT_LEAST = 6
 WINDOW = 20
+KEY_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+BITS, PACKED = 5, 12   # of a count in a window, and counts in one long
+BLOCK = 256            # matches kept together while they are collected
 # Bits per character that random text of a class reaches within one window.
 LEAST_ENTROPY = {"^[0-9a-fA-F]+$": 3.0, "^[A-Za-z0-9]+$": 3.8, "": 4.0}
 # Harmless runs: words and paths without digits, plain numbers, UUIDs, and marked placeholders.
@@ -31,6 +34,21 @@ ALLOWED = ["^[A-Za-z+/_=-]+$", "^[0-9+/_=-]+$",
 REDACTED = "[redacted]"
 
 
+def _collected(item: str) -> Column:
+    """An empty list that :func:`_with` extends in steps that don't grow with it."""
+    return F.struct(F.array().cast(f"array<array<{item}>>").alias("full"), F.array().cast(f"array<{item}>").alias("last"))
+
+
+def _with(held: Column, item: Column) -> Column:
+    room = F.size(held["last"]) < BLOCK
+    return F.struct(F.when(room, held["full"]).otherwise(F.concat(held["full"], F.array(held["last"]))).alias("full"),
+                    F.when(room, F.concat(held["last"], F.array(item))).otherwise(F.array(item)).alias("last"))
+
+
+def _all(held: Column) -> Column:
+    return F.concat(F.flatten(held["full"]), held["last"])
+
+
 def _places(text: Column, kind: str, rank: int) -> Column:
     """Every match of a kind as (start, rank, kind, stop, found), counted in code points.
 
@@ -40,19 +58,18 @@ def _places(text: Column, kind: str, rank: int) -> Column:
     pattern = PATTERNS[kind]
     found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     row = "struct<start:int,rank:int,kind:string,stop:int,found:string>"
-    none = F.array().cast(f"array<{row}>")
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         stop = start + F.length(pair["found"])
         place = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
                          stop.alias("stop"), pair["found"].alias("found")).cast(row)
-        return F.struct(stop.alias("at"), F.concat(state["places"], F.array(place)).alias("places"))
+        return F.struct(stop.alias("at"), _with(state["places"], place).alias("places"))
 
     pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found,
                        lambda gap, match: F.struct(gap.alias("gap"), match.alias("found")))
-    every = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("places")), add, lambda s: s["places"])
-    return F.when(text.rlike(pattern), every).otherwise(none)
+    every = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), _collected(row).alias("places")), add, lambda s: _all(s["places"]))
+    return F.when(text.rlike(pattern), every).otherwise(F.array().cast(f"array<{row}>"))
 
 
 def _weight(count: Column) -> Column:
@@ -60,27 +77,36 @@ def _weight(count: Column) -> Column:
 
 
 def highest_entropy(found: Column, window: int = WINDOW) -> Column:
-    """The largest Shannon entropy, in bits per character, of any window over a string.
+    """The largest Shannon entropy, in bits per character, of any window over a string of key characters.
 
-    The state is the sum of ``n * log2(n)`` over the window's character counts;
-    each step changes it by the counts of two characters only.
+    The state holds the window's character counts, five bits each, and the sum of
+    ``n * log2(n)`` over them.  The character that enters and the one that leaves
+    change one count each, so a string takes time in proportion to its length.
     """
-    def count(chars: Column, char: Column) -> Column:
-        return F.length(chars) - F.length(F.replace(chars, char, F.lit("")))
-
-    def slide(state: Column, i: Column) -> Column:
-        held = F.substr(found, F.greatest(F.lit(1), i - window), F.least(F.lit(window), i - 1))
-        left, new = F.substr(held, F.lit(1), F.lit(1)), F.substr(found, i, F.lit(1))
-        full = i > window
-        before = count(held, left)
-        there = count(held, new) - F.when(full & (left == new), 1).otherwise(0)
-        total = (state["sum"] + _weight(there + 1) - _weight(there)
-                 - F.when(full, _weight(before) - _weight(before - 1)).otherwise(0.0))
-        best = F.when(i < window, state["least"]).otherwise(F.least(state["least"], total))
-        return F.struct(total.alias("sum"), best.alias("least"))
-
-    start = F.struct(F.lit(0.0).alias("sum"), F.lit(float("inf")).alias("least"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(found)), start, slide,
+    def count(counts: Column, char: Column) -> Column:
+        word = F.get(counts, F.floor(char / PACKED).cast("int"))
+        return F.call_function("shiftright", word, char % PACKED * BITS).bitwiseAND(2 ** BITS - 1)
+
+    def one(char: Column, word: Column) -> Column:
+        here = F.floor(char / PACKED) == word
+        return F.when(here, F.call_function("shiftleft", F.lit(1).cast("long"), char % PACKED * BITS)).otherwise(F.lit(0).cast("long"))
+
+    def slide(state: Column, step: Column) -> Column:
+        new, old = step["new"], step["old"]
+        full = old >= 0
+        before = F.when(full, count(state["counts"], old)).otherwise(1)
+        there = count(state["counts"], new) - F.when(new == old, 1).otherwise(0)
+        total = state["sum"] + _weight(there + 1) - _weight(there) - _weight(before) + _weight(before - 1)
+        seen = state["seen"] + 1
+        return F.struct(
+            F.transform(state["counts"], lambda n, word: n + one(new, word) - F.when(full, one(old, word)).otherwise(F.lit(0).cast("long"))).alias("counts"),
+            total.alias("sum"), F.when(seen < window, state["least"]).otherwise(F.least(state["least"], total)).alias("least"), seen.alias("seen"))
+
+    codes = F.transform(F.split(found, ""), lambda c: F.call_function("locate", c, F.lit(KEY_CHARACTERS)) - 1)
+    steps = F.zip_with(codes, F.concat(F.array_repeat(F.lit(-1), window), codes), lambda new, old: F.struct(new.alias("new"), old.alias("old")))
+    start = F.struct(F.array_repeat(F.lit(0).cast("long"), -(-len(KEY_CHARACTERS) // PACKED)).alias("counts"),
+                     F.lit(0.0).alias("sum"), F.lit(float("inf")).alias("least"), F.lit(0).alias("seen"))
+    return F.aggregate(F.filter(steps, lambda s: s["new"].isNotNull()), start, slide,
                        lambda s: F.log2(F.lit(float(window))) - s["least"] / window)
 
 
@@ -128,14 +154,23 @@ def secret_report(docs: DataFrame) -> DataFrame:
 
 
 def redact(text: Column, places: Column) -> Column:
-    """The text with each stretch of secrets replaced by one mark."""
-    def step(state: Column, p: Column) -> Column:
-        apart = p["start"] >= state["at"]
-        between = F.substr(text, state["at"] + 1, p["start"] - state["at"])
-        return F.struct(F.greatest(state["at"], p["stop"]).alias("at"),
-                        F.when(apart, F.concat(state["out"], between, F.lit(REDACTED)))
-                        .otherwise(state["out"]).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    done = F.aggregate(places, start, step, lambda s: F.concat(s["out"], F.substr(text, s["at"] + 1)))
-    return F.when(F.size(places) > 0, done).otherwise(text)
+    """The text with each stretch of secrets replaced by one mark.
+
+    In UTF-32 every character has four bytes, so a part is cut out without
+    walking to it.
+    """
+    def cut(whole: Column) -> Column:
+        def part(first: Column, size: Column) -> Column:
+            # Decoding takes away one byte order mark; this one, never a text's own.
+            return F.decode(F.concat(F.lit(b"\x00\x00\xfe\xff"), F.substring(whole, first * 4 + 1, size * 4)), "UTF-32")
+
+        def step(state: Column, p: Column) -> Column:
+            between = F.concat(part(state["at"], p["start"] - state["at"]), F.lit(REDACTED))
+            return F.struct(F.greatest(state["at"], p["stop"]).alias("at"),
+                            F.when(p["start"] >= state["at"], _with(state["out"], between)).otherwise(state["out"]).alias("out"))
+
+        start = F.struct(F.lit(0).alias("at"), _collected("string").alias("out"))
+        rest = F.octet_length(whole)
+        return F.aggregate(places, start, step, lambda s: F.concat(F.array_join(_all(s["out"]), ""), part(s["at"], rest)))
+
+    return F.when(F.size(places) > 0, F.get(F.transform(F.array(F.encode(text, "UTF-32")), cut), F.lit(0))).otherwise(text)
