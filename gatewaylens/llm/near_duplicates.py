@@ -181,9 +181,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     prints = staged(docs.mapInPandas(_fingerprints, "doc_id long, n_shingles long, set_id binary, signature binary, bands array<long>"), "prints")
     same = prints.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("node"))
-    nodes = (prints.join(same.withColumnRenamed("set_id", "same_id"), (F.col("doc_id") == F.col("node")) & (F.col("set_id") == F.col("same_id")))
-             .dropDuplicates(["node"]))
-    texts = docs.withColumnRenamed("doc_id", "node").dropDuplicates(["node"])
+    nodes = staged(prints.join(same.withColumnRenamed("set_id", "same_id"), (F.col("doc_id") == F.col("node")) & (F.col("set_id") == F.col("same_id")))
+                   .select("node", "n_shingles", "signature", "bands").dropDuplicates(["node"]), "nodes")
     banded = nodes.select("node", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
     drawn = F.struct(F.xxhash64("node"), "node")
     centers = banded.groupBy("bucket").agg(
@@ -195,8 +194,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     stars = shared.select("node", F.explode(F.array("center", "second")).alias("other")).where("node != other")
     stars = stars.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
     close = staged(_both_ends(stars, nodes, "signature").mapInPandas(_prune, "a long, b long"), "pairs")
-    links = staged(_both_ends(close, _texts_of(close, texts), "text").mapInPandas(_confirm, "a long, b long"), "links")
-    across = _links_across(shared, connected_components(links), nodes, texts)
+    compared = _texts_of(docs, close.select(F.explode(F.array("a", "b")).alias("node")))
+    links = staged(_both_ends(close, compared, "text").mapInPandas(_confirm, "a long, b long"), "links")
+    across = _links_across(shared, connected_components(links), nodes, docs)
     groups = connected_components(links.unionAll(across))
 
     own = same.join(groups, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
@@ -205,11 +205,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
 
-def _texts_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    return texts.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
+def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One text of each of some nodes.
+
+    The nodes are stored first: then their size is known, and where they are few
+    they go to the texts, so that no other text leaves its place.
+    """
+    wanted = staged(nodes.distinct(), "compared")
+    return docs.withColumnRenamed("doc_id", "node").join(wanted, "node", "left_semi").dropDuplicates(["node"])
 
 
-def _links_across(shared: DataFrame, groups: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+def _links_across(shared: DataFrame, groups: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """Links between nodes that share a bucket but are in different components.
 
     A bucket's nodes are dealt over its parts by a hash, and each two parts make
@@ -225,4 +231,4 @@ def _links_across(shared: DataFrame, groups: DataFrame, nodes: DataFrame, texts:
                      "band", "part", "node", "component", "signature"))
     block = ["bucket", "low", "high"]
     close = staged(dealt.groupBy(*block).applyInPandas(_compare_block, "bucket long, low long, high long, node long, partners array<long>"), "close")
-    return staged(close.join(texts, "node").groupBy(*block).applyInPandas(_confirm_block, "a long, b long"), "links")
+    return staged(close.join(_texts_of(docs, close.select("node")), "node").groupBy(*block).applyInPandas(_confirm_block, "a long, b long"), "links")
