@@ -102,13 +102,11 @@ def main(argv: list[str] | None = None) -> int:
         print(f"loaded {rows.count()} clean rows into {lake.clean}")
     elif args.command == "fetch":
         from gatewaylens.plans import ingest as ig
-        from gatewaylens.sources import lake as lk
         from gatewaylens.sources.http_extract import read_extract
 
         lake = Lake(args.lake)
         days = _days(args.days)
-        lk.write_lines(read_extract(spark, args.url, days), lake.fetched)
-        rows = ig.load_days(ig.lines_of_days(lk.read_lines(spark, lake.fetched), days), lake, _rules(spark, args.rules))
+        rows = ig.fetch_days(lambda days: read_extract(spark, args.url, days), days, lake, _rules(spark, args.rules))
         print(f"loaded {rows.count()} clean rows into {lake.clean}")
     elif args.command == "stream":
         from gatewaylens.streaming.incremental import run_incremental_ingest, start_incremental_ingest

@@ -162,6 +162,13 @@ def backfill_ingest(spark, tables_dir):
                               rules=_rules(spark, tables_dir))
 
 
+def refetch_missing_days(spark, tables_dir):
+    """Load the days without a successful extract from what the service holds now."""
+    sn.apply_settings(spark)
+    runs, stored = (read_table(spark, tables_dir, name) for name in ("extract_runs", "service_log_lines"))
+    return ig.refetch_missing_days(runs, lambda days: ar.service_lines(stored, days), _lake(spark, "refetch"), _rules(spark, tables_dir))
+
+
 def merge_into_clean_table(spark, tables_dir):
     """Copy the stored clean table into a fresh lake, then load the archive
     into it."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gatewaylens.functions import fields as fx
 from gatewaylens.schemas import CLEAN_COLUMN_NAMES, DEFAULT_SOURCE_RULES
-from gatewaylens.sources.archive import accepted_records
+from gatewaylens.sources.archive import accepted_records, parsed_lines
 
 Rule = tuple[int, str, bool, str]
 
@@ -102,11 +102,12 @@ def request_duration(lines: DataFrame) -> DataFrame:
         "line_id", fx.duration_seconds(F.col("start_time"), F.col("end_time")).alias("duration_s"))
 
 
-def clean_requests(lines: DataFrame, rules: Sequence[Rule] = DEFAULT_SOURCE_RULES) -> DataFrame:
-    """The 17-column clean request table, one row per accepted line."""
+def _flatten(records: DataFrame, rules: Sequence[Rule], *more: str) -> DataFrame:
+    """The clean columns of parsed records, after the columns ``more``."""
     rec = F.col("record")
     start_text = fx.field(rec, "startTime")
-    flat = _records(lines).select(
+    flat = records.select(
+        *more,
         fx.record_date(start_text).alias("date"),
         fx.identifier(rec, "session_id").alias("session_id"),
         fx.identifier(rec, "request_id").alias("request_id"),
@@ -124,6 +125,7 @@ def clean_requests(lines: DataFrame, rules: Sequence[Rule] = DEFAULT_SOURCE_RULE
         "ingest_date",
     )
     return flat.select(
+        *more,
         *(F.col(c) for c in CLEAN_COLUMN_NAMES[:4]),
         fx.model_short(F.col("model_full")).alias("model"),
         *(F.col(c) for c in CLEAN_COLUMN_NAMES[5:15]),
@@ -132,6 +134,21 @@ def clean_requests(lines: DataFrame, rules: Sequence[Rule] = DEFAULT_SOURCE_RULE
     )
 
 
+def clean_requests(lines: DataFrame, rules: Sequence[Rule] = DEFAULT_SOURCE_RULES) -> DataFrame:
+    """The 17-column clean request table, one row per accepted line."""
+    return _flatten(_records(lines), rules)
+
+
+def checked_requests(lines: DataFrame, rules: Sequence[Rule] = DEFAULT_SOURCE_RULES) -> DataFrame:
+    """Every line with its kind and text, and the clean columns, which mean
+    something for accepted lines only.
+
+    Stored once, this serves the rejects and the clean table of a load: each
+    line is checked once, and each accepted one parsed once.
+    """
+    return _flatten(parsed_lines(lines), rules, "line_id", "line_kind", "value")
+
+
 def clean_requests_minimal(lines: DataFrame) -> DataFrame:
     """The short nine-column cleaner of the design notes.
 

@@ -35,6 +35,22 @@ LINE_SCHEMA = T.StructType([
     T.StructField("value", T.StringType(), True),
 ])
 
+# Archive lines after the load's one check: their kind, their text where it is
+# still needed, and the clean columns.
+CHECKED_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType(), True),
+    T.StructField("line_kind", T.StringType(), True),
+    T.StructField("value", T.StringType(), True),
+    *CLEAN_SCHEMA.fields,
+])
+
+# What the extract service holds, one row per line of a log day.
+SERVICE_LINE_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType(), True),
+    T.StructField("log_day", T.DateType(), True),
+    T.StructField("value", T.StringType(), True),
+])
+
 # The extract job's invocation log.
 EXTRACT_RUNS_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType(), True),
@@ -77,6 +93,7 @@ UNKNOWN = "unknown"
 TABLES = {
     "gateway_log_lines": LINE_SCHEMA,
     "usage_requests": CLEAN_SCHEMA,
+    "service_log_lines": SERVICE_LINE_SCHEMA,
     "extract_runs": EXTRACT_RUNS_SCHEMA,
     "source_rules": SOURCE_RULES_SCHEMA,
 }

@@ -7,7 +7,9 @@ name is never used.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,17 @@ def with_ingest_date(lines: DataFrame) -> DataFrame:
     return lines.withColumn("ingest_date", folder_day(F.col("file_path")))
 
 
+def service_lines(stored: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """The lines that a stored copy of the extract service holds for some days, in the archive layout.
+
+    ``stored`` has the columns ``line_id``, ``log_day`` and ``value``; no other
+    day is read.
+    """
+    path = F.date_format("log_day", "'raw/'yyyy/MM/dd'/spend_logs_'yyyy-MM-dd'.jsonl'")
+    return (stored.where(F.col("log_day").isin(list(days)))
+            .select("line_id", path.alias("file_path"), F.lit(None).cast("bigint").alias("run_id"), "value"))
+
+
 def partition_by_day(lines: DataFrame) -> DataFrame:
     """Every line's ``(line_id, ingest_date)``."""
     return lines.select("line_id", folder_day(F.col("file_path")).alias("ingest_date"))
@@ -67,6 +80,12 @@ def accepted_records(lines: DataFrame) -> DataFrame:
     return observed.drop("_chars")
 
 
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its kind, and the ``record`` of accepted ones (else null)."""
+    record = F.when(F.col("line_kind") == jl.ACCEPTED, jl.parse_record(F.col("value")))
+    return with_line_kind(lines).select("line_id", "ingest_date", "line_kind", "value", record.alias("record"))
+
+
 def scan_jsonl(lines: DataFrame) -> DataFrame:
     """The identifying text fields of every accepted line, unchanged."""
     rec = F.col("record")

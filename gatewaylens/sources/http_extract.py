@@ -10,10 +10,7 @@ from the archive: a second action on this source would fetch again.
 Options:
 
 * ``url``: URL template with ``{date}`` (ISO day), e.g.
-  ``https://gateway.example/spend/logs?date={date}``; ``file:`` URLs and
-  plain paths are read from the executor's file system, and a folder is read
-  as the concatenation of its part files in name order (a mirror of the
-  service).
+  ``https://gateway.example/spend/logs?date={date}``.
 * ``days``: comma-separated ISO days, or ``start`` and ``end`` (inclusive).
 * ``token_env``: name of the executor environment variable holding the bearer
   token (default ``GATEWAY_EXTRACT_TOKEN``); the token is never an option.
@@ -21,6 +18,9 @@ Options:
 * ``missing``: ``skip`` (default) gives no rows for a day the service does not
   have (HTTP 404 or no file); ``fail`` raises.  Other errors always raise.
 * ``run_id``: stored in every row (default null).
+
+:func:`read_extract` also takes the path of a stored copy of the service, on any
+file system that Spark reads; see :func:`read_stored_days`.
 """
 
 from __future__ import annotations
@@ -28,14 +28,19 @@ from __future__ import annotations
 import datetime as dt
 import io
 import os
+import re
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from gatewaylens.schemas import LINE_SCHEMA
+
 LINE_ID_DAY_SHIFT = 32  # line_id = epoch day << 32 | line number within the day
 
 
@@ -52,14 +57,6 @@ def _days(options: dict) -> list[str]:
     return [(start + dt.timedelta(days=i)).isoformat() for i in range((end - start).days + 1)]
 
 
-def _local_files(path: str) -> list[str] | None:
-    if os.path.isdir(path):
-        return [os.path.join(path, n) for n in sorted(os.listdir(path)) if not n.startswith((".", "_"))]
-    if os.path.isfile(path):
-        return [path]
-    return None
-
-
 def _lines_of(stream: Iterable[bytes]) -> Iterator[str]:
     """Decode a byte stream line by line; each line loses its final newline
     only (a carriage return before it is kept)."""
@@ -71,17 +68,6 @@ def fetch_day_lines(url: str, token: str | None, timeout: float) -> Iterator[str
     """The day's lines, streamed without holding the whole day in memory, or
     None when the service has no data for it.  Lines are separated by
     newlines; a final newline ends the last line."""
-    parsed = urllib.parse.urlparse(url)
-    if parsed.scheme in ("file", ""):
-        files = _local_files(urllib.parse.unquote(parsed.path))
-        if files is None:
-            return None
-
-        def local() -> Iterator[str]:
-            for name in files:
-                with open(name, "rb") as fh:
-                    yield from _lines_of(fh)
-        return local()
     request = urllib.request.Request(url)
     if token:
         request.add_header("Authorization", f"Bearer {token}")
@@ -141,14 +127,55 @@ class GatewayExtractSource(DataSource):
         return GatewayExtractReader(self.options)
 
 
-def read_extract(spark: SparkSession, url: str, days: list[dt.date | str], **options: str) -> DataFrame:
-    """The archive lines of ``days`` (or of the ``start``/``end`` options)
-    fetched from the service at ``url``."""
+def read_extract(spark: SparkSession, url: str, days: Sequence[dt.date | str], **options: str) -> DataFrame:
+    """Fetch days of spend logs in the archive layout, from the service or a stored copy of it."""
+    wanted = sorted({str(d) for d in days}) or _days(options)
+    if urllib.parse.urlparse(url).scheme not in ("http", "https"):
+        return read_stored_days(spark, url, wanted, options.get("missing", "skip") == "fail")
     spark.dataSource.register(GatewayExtractSource)
-    reader = spark.read.format("gateway_extract").option("url", url)
-    if days:
-        day_list = ",".join(d.isoformat() if isinstance(d, dt.date) else d for d in days)
-        reader = reader.option("days", day_list)
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    return reader.load()
+    return spark.read.format("gateway_extract").options(url=url, days=",".join(wanted), **options).load()
+
+
+def read_stored_days(spark: SparkSession, template: str, days: Sequence[str], fail_on_missing: bool = False) -> DataFrame:
+    """Days of spend logs stored as text, one file or folder of files per day.
+
+    ``template`` is a path with ``{date}`` in it, on storage that all executors
+    share.  Large files are split by byte range, so one day is read by several
+    tasks.  Lines are numbered within their day, files in name order: the lines of
+    each split are counted first, and those before it are added to each line's
+    place in its split.
+    """
+    before, after = template.split("{date}")
+    pattern = re.escape(before.rsplit("/", 1)[-1]) + r"(\d{4}-\d{2}-\d{2})" + re.escape(after.split("/", 1)[0])
+    paths = f"{before}{{{','.join(days)}}}{after}"
+
+    def day_of(path: Column) -> Column:
+        return F.regexp_extract(path, pattern, 1).cast("date")
+
+    def load(file_format: str) -> DataFrame | None:
+        try:
+            return spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").format(file_format).load(paths)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    if fail_on_missing:
+        files = load("binaryFile")
+        held = set() if files is None else {str(r[0]) for r in files.select(day_of(F.col("path"))).distinct().collect()}
+        if missing := sorted(set(days) - held):
+            raise FileNotFoundError(f"no extract for {', '.join(missing)}")
+    text = load("text")
+    if text is None:
+        return spark.createDataFrame([], LINE_SCHEMA)
+    split = ["day", "file", "block"]
+    lines = text.select("value", day_of(F.col("_metadata.file_path")).alias("day"), F.col("_metadata.file_path").alias("file"),
+                        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"))
+    earlier = Window.partitionBy("day").orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (lines.groupBy(*split).agg(F.min("place").alias("first"), F.count("*").alias("n"))
+              .select(*split, "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    base = F.expr(f"shiftleft(cast(datediff(day, date'1970-01-01') as bigint), {LINE_ID_DAY_SHIFT})")
+    return lines.join(starts, split).select(
+        (base + F.col("before") + F.col("place") - F.col("first")).alias("line_id"),
+        F.date_format("day", "'raw/'yyyy/MM/dd'/spend_logs_'yyyy-MM-dd'.jsonl'").alias("file_path"),
+        F.lit(None).cast("bigint").alias("run_id"), "value")

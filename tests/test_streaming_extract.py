@@ -1,11 +1,14 @@
 """Streaming ingest with restarts, and the extract source on a local mirror."""
 
+import json
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from gatewaylens.operators.clean import clean_requests, load_source_rules
+from gatewaylens.operators.quality import ingest_gaps
 from gatewaylens.plans import ingest as ig
 from gatewaylens.sources import archive as ar
 from gatewaylens.sources import lake as lk
@@ -23,6 +26,16 @@ def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def is_object(line):
+    def refuse(name):
+        raise ValueError(name)
+
+    try:
+        return isinstance(json.loads(line.strip(), parse_constant=refuse), dict)
+    except ValueError:
+        return False
+
+
 def _land(lines, landing, k, cuts):
     lo, hi = cuts[k], cuts[k + 1]
     part = lines.where((F.col("line_id") > lo) & (F.col("line_id") <= hi))
@@ -70,9 +83,42 @@ def test_extract_source_reads_a_local_mirror(spark, sf, scratch):
     assert _same(got, expected)
     ids = fetched.select("line_id").collect()
     assert len(ids) == len({r[0] for r in ids})
-    runs = read_table(spark, sf, "extract_runs")
-    loaded = ig.refetch_missing_days(spark, runs, url, lk.Lake(f"{scratch}/lake"))
-    assert loaded.count() == 0
+
+
+def test_stored_day_is_numbered_across_splits(spark, scratch):
+    # Made-up lines, in two files that are each cut into many splits.
+    values = [f"{i} é" * (i % 5) for i in range(3000)]
+    os.makedirs(f"{scratch}/d=2026-05-01")
+    for name, part in (("a.txt", values[:1000]), ("b.txt", values[1000:])):
+        with open(f"{scratch}/d=2026-05-01/{name}", "w", encoding="utf-8") as file:
+            file.write("".join(v + "\n" for v in part))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        lines = read_extract(spark, f"{scratch}/d={{date}}", ["2026-05-01", "2026-05-02"])
+        got = lines.orderBy("line_id").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [r.value for r in got] == values
+    assert [r.line_id - got[0].line_id for r in got] == list(range(3000))
+
+
+def test_refetch_loads_the_gap_days_only(spark, data_root, sf, scratch):
+    runs, stored = read_table(spark, sf, "extract_runs"), read_table(spark, sf, "service_log_lines")
+    rules = load_source_rules(read_table(spark, sf, "source_rules"))
+    lake, kept = lk.Lake(f"{scratch}/lake"), read_table(spark, sf, "usage_requests")
+    lk.write_clean(kept, lake.clean)
+    gaps = [r.day for r in ingest_gaps(runs).collect()]
+    lines = stored.where(F.col("log_day").isin(gaps)).collect()
+    accepted = [r for r in lines if is_object(r.value)]
+    assert accepted and len(lines) < stored.count()
+    for _ in range(2):
+        loaded = ig.refetch_missing_days(runs, lambda days: ar.service_lines(stored, days), lake, rules)
+        assert Counter(r.ingest_date for r in loaded.collect()) == Counter(r.log_day for r in accepted)
+        table = lk.read_clean(spark, lake.clean)
+        assert _same(table.where(F.col("ingest_date").isin(gaps)), loaded)
+        assert _same(table.where(~F.col("ingest_date").isin(gaps)), kept.where(~F.col("ingest_date").isin(gaps)).select(*table.columns))
+        assert lk.read_rejects(spark, lake.rejects).count() == sum(not is_object(r.value) and bool(r.value.strip()) for r in lines)
 
 
 def test_missing_day_can_fail(spark, sf, scratch):
