@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from gatewaylens import session as sn
 from gatewaylens.operators import clean as cl
+from gatewaylens.operators import conversations as cv
 from gatewaylens.operators import filters as fl
 from gatewaylens.operators import pseudonyms as ps
 from gatewaylens.operators import quality as qa
@@ -25,6 +26,7 @@ from gatewaylens.operators import reports as rp
 from gatewaylens.operators import sessions as ss
 from gatewaylens.plans import adhoc_sql, dashboard
 from gatewaylens.plans import ingest as ig
+from gatewaylens.plans import usage_summary as us
 from gatewaylens.sources import archive as ar
 from gatewaylens.sources import lake as lk
 from gatewaylens.sources.tables import read_table
@@ -169,6 +171,14 @@ def refetch_missing_days(spark, tables_dir):
     return ig.refetch_missing_days(runs, lambda days: ar.service_lines(stored, days), _lake(spark, "refetch"), _rules(spark, tables_dir))
 
 
+def refresh_usage_summary(spark, tables_dir):
+    """Summarize the stored clean table, then load the archive into it and let the summary follow."""
+    lake = _lake(spark, "summary")
+    lk.write_clean(_clean(spark, tables_dir), lake.clean)
+    us.refresh_summary(spark, lake)
+    return us.load_and_summarize(_lines(spark, tables_dir), lake, _rules(spark, tables_dir))
+
+
 def merge_into_clean_table(spark, tables_dir):
     """Copy the stored clean table into a fresh lake, then load the archive
     into it."""
@@ -354,6 +364,10 @@ def session_duration(spark, tables_dir):
     return ss.session_duration(_rollup(spark, tables_dir))
 
 
+def session_messages(spark, tables_dir):
+    return cv.session_messages(_lines(spark, tables_dir))
+
+
 def session_gaps(spark, tables_dir):
     return ss.session_gaps(_report_input(spark, tables_dir))
 
@@ -400,3 +414,7 @@ def validate_clean_table(spark, tables_dir):
 
 def ingest_gaps(spark, tables_dir):
     return qa.ingest_gaps(read_table(spark, tables_dir, "extract_runs"))
+
+
+def reconcile_days(spark, tables_dir):
+    return qa.reconcile_days(read_table(spark, tables_dir, "extract_runs"), _lines(spark, tables_dir), _clean(spark, tables_dir))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatewaylens.functions.json_lines import ACCEPTED
 from gatewaylens.schemas import SOURCE_LABELS
+from gatewaylens.sources.archive import with_line_kind
 
 
 def stray_records(clean: DataFrame) -> DataFrame:
@@ -81,3 +83,29 @@ def ingest_gaps(runs: DataFrame) -> DataFrame:
     joined = calendar.join(per_day, calendar["day"] == per_day["run_day"], "left")
     return (joined.where(F.coalesce(F.col("succeeded"), F.lit(0)) == 0)
             .select("day", F.coalesce(F.col("runs"), F.lit(0).cast("bigint")).alias("runs"), "last_status"))
+
+
+def reconcile_days(runs: DataFrame, lines: DataFrame, clean: DataFrame) -> DataFrame:
+    """The extract log, the raw archive and the clean table side by side, day by day.
+
+    Every day from the first to the last known to any of them has a row.
+    ``run_id`` is the latest succeeded run, which should have written the day's
+    file; ``foreign_lines`` are archive lines of other runs.  Each table is reduced
+    to days, or to days and runs, before anything is joined.
+    """
+    runs = runs.dropDuplicates(["run_id"])
+    wrote = (runs.where("status = 'succeeded'").groupBy(F.col("run_day").alias("day"))
+             .agg(F.max_by("run_id", F.struct("started_at", "run_id")).alias("run_id")))
+    archived = (with_line_kind(lines).groupBy(F.col("ingest_date").alias("day"), F.col("run_id").alias("writer"))
+                .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("line_kind") == ACCEPTED).alias("accepted")))
+    own = F.coalesce(F.col("writer") == F.col("run_id"), F.lit(False))
+    archive = (archived.join(wrote, "day", "left").groupBy("day")
+               .agg(F.sum("lines").alias("archive_lines"), F.sum("accepted").alias("accepted_lines"),
+                    F.sum(F.when(own, 0).otherwise(F.col("lines"))).alias("foreign_lines")))
+    loaded = clean.groupBy(F.col("ingest_date").alias("day")).agg(F.count(F.lit(1)).alias("clean_rows"))
+    known = runs.select(F.col("run_day").alias("day")).union(archive.select("day")).union(loaded.select("day"))
+    calendar = (known.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+                .select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 DAY"))).alias("day")))
+    counts = ["archive_lines", "accepted_lines", "foreign_lines", "clean_rows"]
+    return (calendar.join(wrote, "day", "left").join(archive, "day", "left").join(loaded, "day", "left")
+            .select("day", "run_id", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts)))

@@ -90,7 +90,12 @@ def user_spend(r: DataFrame) -> DataFrame:
 
 def top_users_by_spend(r: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` biggest spenders (ties by user), listed in ascending spend."""
-    top = user_spend(r).orderBy(F.desc("total_cost"), F.asc("user")).limit(k)
+    return top_spenders(user_spend(r), k)
+
+
+def top_spenders(users: DataFrame, k: int = TOP_K) -> DataFrame:
+    """:func:`top_users_by_spend` from :func:`user_spend`."""
+    top = users.orderBy(F.desc("total_cost"), F.asc("user")).limit(k)
     return top.orderBy(F.asc("total_cost"), F.desc("user"))
 
 

@@ -27,7 +27,8 @@ from gatewaylens.schemas import CLEAN_COLUMN_NAMES, DEFAULT_SOURCES
 HISTOGRAM_BINS = 20
 
 
-def _selected(sources: Sequence[str] | None) -> Column:
+def selected(sources: Sequence[str] | None) -> Column:
+    """Whether a row's source is one of ``sources``; an empty selection takes all."""
     if not sources:
         return F.lit(True)
     return F.coalesce(F.col("source").isin(list(sources)), F.lit(False))
@@ -42,7 +43,7 @@ def session_rollup(clean: DataFrame, start: DateLike = None, end: DateLike = Non
     prompt_tokens, completion_tokens, total_tokens, and the turns and source of
     the session's first row (see :func:`first_row_order`).
     """
-    keep = _selected(sources)
+    keep = selected(sources)
     in_range = clean.where(day_range(start, end))
     first = F.min(F.when(keep, F.struct(first_row_order().alias("o"),
                                        F.col("turns").alias("turns"), F.col("source").alias("source"))))

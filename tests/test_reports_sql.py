@@ -61,6 +61,29 @@ def test_dashboard_summary_matches_reports(spark, tables_dir):
     assert models == {r.model: float(r.requests) for r in jobs.model_usage(spark, tables_dir).collect()}
 
 
+def test_report_pass_equals_single_reports(spark, tables_dir):
+    from gatewaylens.plans.dashboard import dashboard_reports
+    from gatewaylens.sources.tables import read_table
+
+    rows = jobs.dashboard_reports(spark, tables_dir).collect()
+    for name, df in dashboard_reports(read_table(spark, tables_dir, "usage_requests")).items():
+        single = getattr(jobs, name)(spark, tables_dir)
+        assert df.columns == single.columns
+        assert_rows_equal(spark_rows(df), spark_rows(single), ordered=name in ORDERED)
+        if name == "record_listing":
+            assert_rows_equal([tuple(r.record) for r in rows if r.report == name], spark_rows(single))
+    costs = {r.item: r.value for r in rows if r.report == "session_cost" and r.metric == "total_cost"}
+    assert costs == {r.session_id: r.total_cost for r in jobs.session_cost(spark, tables_dir).collect()}
+
+
+def test_report_pass_reads_the_range_once(spark, tables_dir):
+    from gatewaylens.plans.dashboard import report_totals
+    from gatewaylens.sources.tables import read_table
+
+    plan = report_totals(read_table(spark, tables_dir, "usage_requests"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan parquet") == 1 and plan.count("Exchange") == 1
+
+
 def test_sql_over_clean_matches_duckdb(spark, tables_dir):
     from gatewaylens.plans.adhoc_sql import EXAMPLE_QUERY
     df = jobs.sql_over_clean(spark, tables_dir)
