@@ -192,10 +192,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     shared = staged(banded.drop("n_shingles").join(centers, "bucket"), "buckets")
 
     stars = shared.select("node", F.explode(F.array("center", "second")).alias("other")).where("node != other")
-    stars = stars.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
+    stars = stars.select(F.col("node").alias("a"), F.col("other").alias("b")).distinct()
     close = staged(_both_ends(stars, nodes, "signature").mapInPandas(_prune, "a long, b long"), "pairs")
-    compared = _texts_of(docs, close.select(F.explode(F.array("a", "b")).alias("node")))
-    links = staged(_both_ends(close, compared, "text").mapInPandas(_confirm, "a long, b long"), "links")
+    # One confirmed partner is enough to place most nodes; only pairs that this leaves apart are confirmed too.
+    links = _confirmed(close.groupBy("a").agg(F.min(F.struct(F.xxhash64("b"), "b"))["b"].alias("b")), docs)
+    links = links.unionAll(_confirmed(_apart(close, connected_components(links)), docs))
     across = _links_across(shared, connected_components(links), nodes, docs)
     groups = connected_components(links.unionAll(across))
 
@@ -205,6 +206,20 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
 
+def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs that are links on the full shingle sets of their texts."""
+    texts = _texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")))
+    return staged(_both_ends(pairs, texts, "text").mapInPandas(_confirm, "a long, b long"), "links")
+
+
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose ends are in different components."""
+    for end in "ab":
+        own = groups.select(F.col("node").alias(end), F.col("component").alias(f"component_{end}"))
+        pairs = pairs.join(own, end, "left").withColumn(f"component_{end}", F.coalesce(f"component_{end}", end))
+    return staged(pairs.where("component_a != component_b").select("a", "b"), "apart")
+
+
 def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """One text of each of some nodes.
 
