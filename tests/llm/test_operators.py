@@ -224,3 +224,29 @@ def test_leaks_without_ids(spark, scratch):
     lambda docs: packing.pack_documents(docs, tokenizer_path())])
 def test_empty_table(spark, operator):
     assert rows(operator(documents(spark, []))) == []
+
+
+def plain_score(item, text):
+    """The best local alignment of an item with a text, filled in cell by cell."""
+    above, best = [0.0] * (len(text) + 1), 0.0
+    for a in item:
+        here = [0.0]
+        for i, b in enumerate(text):
+            here.append(max(0.0, above[i] + (1.0 if a == b else -0.5), above[i + 1] - 1, here[i] - 1))
+        above, best = here, max(best, *here)
+    return best / len(item)
+
+
+def test_leaks_against_plain_alignment(spark):
+    draw = random.Random(12)
+    items = [(i, words(300 + i, draw.choice([1, 2, 3, 8, 30, 60]), 5000)) for i in range(24)] + [(90, ""), (91, None)]
+    texts = []
+    for i in range(60):
+        part = items[draw.randrange(24)][1].split()
+        for _ in range(draw.randrange(1 + len(part) // 5)):
+            part[draw.randrange(len(part))] = "edit"
+        texts.append((i, f"{words(500 + i, 40, 5000)} {' '.join(part)} {words(600 + i, 30, 5000)}"))
+    found = {(r.doc_id, r.item_id): (r.score, r.item_words) for r in decontamination.find_leaks(
+        documents(spark, texts + ODD), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    expected = {(d, i): (plain_score(item.split(), text.split()), len(item.split())) for d, text in texts for i, item in items[:24]}
+    assert found == {k: v for k, v in expected.items() if v[0] >= (0.5 if v[1] > 2 else 1)}
