@@ -16,6 +16,8 @@ from gatewaylens.llm.staging import staged
 from gatewaylens.llm.tokens import tokenizer_path
 from gatewaylens.sources.tables import read_table
 
+TELLING_WORDS = 5
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that a classifier, trained on the labelled ones, finds toxic.
@@ -44,11 +46,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold most of a benchmark item, edited or not.
 
-    Texts are told apart by a hash of their own, so rows without an id are searched too.
+    Items of fewer than ``TELLING_WORDS`` words stand in clean texts too and drop
+    nothing.  Texts are told apart by a hash of their own, so rows without an id are searched too.
     """
     texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
     leaks = decontamination.find_leaks(texts, read_table(spark, tables_dir, "benchmark"))
-    leaked = leaks.select(F.col("doc_id").alias("leaked_text")).distinct()
+    leaked = leaks.where(F.col("item_words") >= TELLING_WORDS).select(F.col("doc_id").alias("leaked_text")).distinct()
     return docs.join(leaked, F.xxhash64(docs["text"]) == leaked["leaked_text"], "left_anti").select(docs.columns)
 
 
