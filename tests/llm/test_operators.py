@@ -250,3 +250,14 @@ def test_leaks_against_plain_alignment(spark):
         documents(spark, texts + ODD), spark.createDataFrame(items, "item_id long, text string")).collect()}
     expected = {(d, i): (plain_score(item.split(), text.split()), len(item.split())) for d, text in texts for i, item in items[:24]}
     assert found == {k: v for k, v in expected.items() if v[0] >= (0.5 if v[1] > 2 else 1)}
+
+
+def test_repeats_of_planted_passages(spark):
+    passages = [words(700 + i, 60 if i % 2 else 110, 9000) for i in range(8)]  # below and above 400 bytes
+    assert all((len(p) >= 400) == (i % 2 == 0) for i, p in enumerate(passages))
+    texts = [(i, f"{words(800 + i, 40, 9000)} {passages[i % 8]} {words(900 + i, 40, 9000)}") for i in range(48)]
+    texts += [(100 + i, words(1000 + i, 150, 9000)) for i in range(20)]
+    removed = {r.doc_id: r.n_removed for r in repeats.remove_repeats(documents(spark, texts)).collect()}
+    for i, _ in texts:
+        planted = len(passages[i % 8]) if i < 100 and i % 2 == 0 else 0
+        assert planted <= removed[i] <= planted + 8 * (planted > 0)  # a few letters around may agree too
