@@ -253,7 +253,7 @@ def test_leaks_against_plain_alignment(spark):
 
 
 def test_repeats_of_planted_passages(spark):
-    passages = [words(700 + i, 60 if i % 2 else 110, 9000) for i in range(8)]  # below and above 400 bytes
+    passages = [words(700 + i, 45 if i % 2 else 110, 9000) for i in range(8)]  # below and above 400 bytes
     assert all((len(p) >= 400) == (i % 2 == 0) for i, p in enumerate(passages))
     texts = [(i, f"{words(800 + i, 40, 9000)} {passages[i % 8]} {words(900 + i, 40, 9000)}") for i in range(48)]
     texts += [(100 + i, words(1000 + i, 150, 9000)) for i in range(20)]
