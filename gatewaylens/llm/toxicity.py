@@ -79,9 +79,8 @@ def fit(texts: Iterable[tuple[np.ndarray, int]]) -> tuple[np.ndarray, np.ndarray
     for _ in range(ROUNDS):
         for at, label in texts:
             model.learn(at, label)
-    weights = model.weights()
-    kept = np.flatnonzero(weights)
-    return kept, weights[kept], model.bias
+    kept = np.flatnonzero(np.abs(model.z) > model.l1)
+    return kept, model.weights(kept), model.bias
 
 
 def train(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> tuple[np.ndarray, np.ndarray, float]:
