@@ -10,13 +10,15 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: UTC for timestamps read without a zone,
 # adaptive execution for partition coalescing and skewed joins, and JSON
 # objects with repeated keys accepted (the last value wins, as in standard
-# JSON readers).
+# JSON readers).  Python workers get few megabytes at a time, however long the
+# rows: the default of 64 MB is held several times over by each of them.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
