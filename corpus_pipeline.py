@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gatewaylens.llm import decontamination, near_duplicates, packing, secrets, toxicity
 from gatewaylens.llm.staging import staged
 from gatewaylens.llm.tokens import tokenizer_path
+from gatewaylens.session import apply_settings
 from gatewaylens.sources.tables import read_table
 
 TELLING_WORDS = 5
@@ -25,6 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     Texts of white space only, empty and null ones stay, and so does everything
     where no document has a label.
     """
+    apply_settings(spark)
     labels = read_table(spark, tables_dir, "labels").where(~toxicity.held_out())
     score = toxicity.toxicity_score(spark, toxicity.train(docs, labels))
     written = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
@@ -36,6 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Rows without an id can't be told apart and all stay.
     """
+    apply_settings(spark)
     found = staged(near_duplicates.similar_documents(docs).select("doc_id", "kept"), "kept")
     rows = found.groupBy("doc_id").agg(F.count("*").alias("rows"), F.bool_or("kept").alias("kept"))
     once = docs.join(rows.where("not kept or rows > 1"), "doc_id", "left_anti")
@@ -49,6 +52,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Items of fewer than ``TELLING_WORDS`` words stand in clean texts too and drop
     nothing.  Texts are told apart by a hash of their own, so rows without an id are searched too.
     """
+    apply_settings(spark)
     texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
     leaks = decontamination.find_leaks(texts, read_table(spark, tables_dir, "benchmark"))
     leaked = leaks.where(F.col("item_words") >= TELLING_WORDS).select(F.col("doc_id").alias("leaked_text")).distinct()
@@ -65,6 +69,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Tokenize the documents and place them in sequences of 4096 tokens."""
+    apply_settings(spark)
     return packing.pack_documents(docs, tokenizer_path())
 
 

@@ -11,7 +11,7 @@ from unicodedata import is_normalized
 
 CACHED_WORDS = 800_000
 CACHED_LENGTH = 40
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 64
 # Punctuation after a Latin letter at the end of a word always starts a token of its own.
 _LAST_MARKS = re.compile("(.*[a-zß-öø-ÿ])([.,;:!?]+)", re.DOTALL)
 
