@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gatewaylens.operators.clean import clean_requests, load_source_rules
 from gatewaylens.operators.quality import ingest_gaps
 from gatewaylens.plans import ingest as ig
+from gatewaylens.schemas import LINE_SCHEMA
 from gatewaylens.sources import archive as ar
 from gatewaylens.sources import lake as lk
 from gatewaylens.sources.http_extract import read_extract, split_lines
@@ -128,3 +129,18 @@ def test_missing_day_can_fail(spark, sf, scratch):
     assert read_extract(spark, url, ["2030-01-01"]).count() == 0
     with pytest.raises(Exception, match="no extract for 2030-01-01"):
         read_extract(spark, url, ["2030-01-01"], missing="fail").count()
+
+
+def test_stream_keeps_less_on_disk_than_the_text(spark, scratch):
+    # Made-up requests that resend a long history; one day arrives in two batches.
+    history = " ".join(f"{i * 7919 % 10007} words" for i in range(400))
+    values = [json.dumps({"request_id": f"r{i}", "messages": [history] * 5}) for i in range(200)]
+    rows = [(i, "raw/2026/05/01/day.jsonl", 1, v) for i, v in enumerate(values)]
+    lake = lk.Lake(f"{scratch}/lake")
+    for k in (0, 1):
+        spark.createDataFrame(rows[k * 100:(k + 1) * 100], LINE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/landing/{k}")
+        run_incremental_ingest(spark, f"{scratch}/landing/*", lake, f"{scratch}/ckpt")
+    archived = spark.read.text(lake.raw).select("value").collect()
+    assert sorted(r.value for r in archived) == sorted(values)
+    stored = sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(lake.root) for name in names)
+    assert stored < sum(map(len, values)) / 3
