@@ -140,10 +140,11 @@ def read_stored_days(spark: SparkSession, template: str, days: Sequence[str], fa
     """Days of spend logs stored as text, one file or folder of files per day.
 
     ``template`` is a path with ``{date}`` in it, on storage that all executors
-    share.  Large files are split by byte range, so one day is read by several
-    tasks.  Lines are numbered within their day, files in name order: the lines of
-    each split are counted first, and those before it are added to each line's
-    place in its split.
+    share, and may be gzipped.  Large plain files are split by byte range, so one
+    day is read by several tasks.  Lines are numbered within their day, files in
+    name order: the lines of each split are counted first, and those before it are
+    added to each line's place in its split.  The counts, one row per split, go to
+    every task, so the lines themselves are never shuffled.
     """
     before, after = template.split("{date}")
     pattern = re.escape(before.rsplit("/", 1)[-1]) + r"(\d{4}-\d{2}-\d{2})" + re.escape(after.split("/", 1)[0])
@@ -175,7 +176,7 @@ def read_stored_days(spark: SparkSession, template: str, days: Sequence[str], fa
     starts = (lines.groupBy(*split).agg(F.min("place").alias("first"), F.count("*").alias("n"))
               .select(*split, "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
     base = F.expr(f"shiftleft(cast(datediff(day, date'1970-01-01') as bigint), {LINE_ID_DAY_SHIFT})")
-    return lines.join(starts, split).select(
+    return lines.join(F.broadcast(starts), split).select(
         (base + F.col("before") + F.col("place") - F.col("first")).alias("line_id"),
         F.date_format("day", "'raw/'yyyy/MM/dd'/spend_logs_'yyyy-MM-dd'.jsonl'").alias("file_path"),
         F.lit(None).cast("bigint").alias("run_id"), "value")

@@ -144,3 +144,18 @@ def test_stream_keeps_less_on_disk_than_the_text(spark, scratch):
     assert sorted(r.value for r in archived) == sorted(values)
     stored = sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(lake.root) for name in names)
     assert stored < sum(map(len, values)) / 3
+
+
+def test_stored_lines_are_not_shuffled(spark, scratch):
+    os.makedirs(f"{scratch}/d=2026-05-01")
+    with open(f"{scratch}/d=2026-05-01/a.txt", "w", encoding="utf-8") as file:
+        file.write("one\ntwo\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as where the text is large
+    try:
+        lines = read_extract(spark, f"{scratch}/d={{date}}", ["2026-05-01"])
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert [r.value for r in lines.orderBy("line_id").collect()] == ["one", "two"]
