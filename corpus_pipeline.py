@@ -36,14 +36,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, and one row of each document.
 
-    Rows without an id can't be told apart and all stay.
+    Rows without an id can't be told apart and all stay.  The ids that leave or repeat
+    are stored first: then their size is known, and where they are few they go to the
+    documents, so that no other text leaves its place.
     """
     apply_settings(spark)
     found = staged(near_duplicates.similar_documents(docs).select("doc_id", "kept"), "kept")
     rows = found.groupBy("doc_id").agg(F.count("*").alias("rows"), F.bool_or("kept").alias("kept"))
-    once = docs.join(rows.where("not kept or rows > 1"), "doc_id", "left_anti")
-    repeated = docs.join(rows.where("kept and rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(repeated).select(docs.columns)
+    changed = staged(rows.where("not kept or rows > 1").select("doc_id", "kept"), "changed")
+    repeated = staged(changed.where("kept").select("doc_id"), "repeated")
+    once = docs.join(changed, "doc_id", "left_anti")
+    one_of_each = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once.unionByName(one_of_each).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

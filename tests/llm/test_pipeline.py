@@ -65,3 +65,16 @@ def test_every_document_is_packed(spark, scratch):
     texts = [(i, plain(i)) for i in range(30)] + ODD
     out = pipeline.pack_sequences(spark, documents(spark, texts), scratch).collect()
     assert sorted((r.doc_id for r in out), key=str) == sorted((i for i, _ in texts), key=str)
+
+
+def test_few_duplicates_leave_other_texts_in_place(spark, scratch, capsys):
+    texts = [(i, f"text {i}") for i in range(3000)]
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "6k")  # less than all ids take
+    try:
+        out = pipeline.drop_near_duplicates(spark, documents(spark, [*texts, (3000, "text 5")]), scratch)
+        out.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert kept(out) == sorted(texts, key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
